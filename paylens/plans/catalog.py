@@ -231,7 +231,7 @@ def category_ticket(wh: Warehouse) -> DataFrame:
     return shape(out, "category string, avg_ticket double")
 
 
-def _year_shares(wh: Warehouse, key: str = "category") -> DataFrame:
+def first_last_year_shares(wh: Warehouse, key: str = "category") -> DataFrame:
     """Per key, its within-year value share in T's first and last years."""
     y0, y1 = periods.first_last_year(wh.txn)
     per = wh.txn.groupBy(key).agg(
@@ -246,7 +246,7 @@ def _year_shares(wh: Warehouse, key: str = "category") -> DataFrame:
 @query
 def category_mix_shift(wh: Warehouse) -> DataFrame:
     """Category shares of the first year against the latest year."""
-    out = _year_shares(wh).select(
+    out = first_last_year_shares(wh).select(
         "category", F.col("share_first").alias("share_first_year"), F.col("share_last").alias("share_latest_year")
     )
     return shape(out, "category string, share_first_year double, share_latest_year double")

@@ -30,10 +30,17 @@ def joined_states(wh: Warehouse, per_state: DataFrame) -> DataFrame:
     return enrich(per_state, wh.states)
 
 
-def by_display(wh: Warehouse, fact: DataFrame, sums: list[str], keys: tuple[str, ...] = ("state_display",)) -> DataFrame:
-    """Sum ``sums`` per state, join the dimension, then sum again per ``keys``.
+def by_display(
+    wh: Warehouse,
+    fact: DataFrame,
+    sums: list[str],
+    keys: tuple[str, ...] = ("state_display",),
+    fact_keys: tuple[str, ...] = (),
+) -> DataFrame:
+    """Sum ``sums`` per state (and ``fact_keys``), join the dimension, then sum
+    again per ``keys``.
 
     Two states with one display name merge, as grouping by the display name does.
     """
-    per_state = state_totals(fact, *[F.sum(c).alias(c) for c in sums])
+    per_state = state_totals(fact, *[F.sum(c).alias(c) for c in sums], keys=fact_keys)
     return joined_states(wh, per_state).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])

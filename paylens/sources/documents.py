@@ -107,6 +107,11 @@ def _payload(doc: Column) -> Column:
     return F.coalesce(F.try_variant_get(doc, "$.data", "variant"), doc)
 
 
+def payload_of(content: Column) -> Column:
+    """Payload variant of raw document bytes (null when they are not UTF-8 JSON)."""
+    return _payload(_document(content))
+
+
 def _is_filled_object(v: Column) -> Column:
     return F.coalesce(F.size(F.try_variant_get(v, "$", "map<string,variant>")) > 0, F.lit(False))
 

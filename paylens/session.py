@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 from paylens.sources.documents import PARSE_CONF
@@ -38,13 +40,17 @@ def build_session(master: str | None = None, app_name: str = "paylens", **extra:
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set by the deployment. ``fallback`` is used (and
-    installed) only when the session has none, as in tests.
+    On a cluster this must be set by the deployment, and an unset value is an
+    error. ``fallback`` is installed only when the session has none. A
+    single-machine session (``local`` master) with neither gets a fresh folder
+    of its own, since there every folder is shared by all of its executors.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
     if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the cluster")
+        fallback = tempfile.mkdtemp(prefix="paylens-")
     spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    return spark.sparkContext.getCheckpointDir() or fallback

@@ -107,15 +107,25 @@ def _payload(doc: Column) -> Column:
     return F.coalesce(F.try_variant_get(doc, "$.data", "variant"), doc)
 
 
-def payload_of(content: Column) -> Column:
-    """Payload variant of raw document bytes (null when they are not UTF-8 JSON)."""
-    return _payload(_document(content))
+def with_payload(df: DataFrame, content: str = "content") -> DataFrame:
+    """Add ``payload``, the variant payload of the raw bytes in ``content``
+    (null when they are not UTF-8 JSON), parsing each document once."""
+    return _with_document(df, content).withColumn("payload", _payload(F.col("_doc"))).drop("_doc")
 
 
 def _is_filled_object(v: Column) -> Column:
     return F.coalesce(F.size(F.try_variant_get(v, "$", "map<string,variant>")) > 0, F.lit(False))
 
 
+def _with_document(df: DataFrame, content: str = "content") -> DataFrame:
+    """Add ``_doc``, the parsed root, evaluated once per row.
+
+    The parse sits in a one-element generator, so the optimizer cannot copy the
+    expression into every filter or projection that reads the document.
+    """
+    return df.select("*", F.explode(F.array(_document(F.col(content)))).alias("_doc"))
+
+
 def parse(located: DataFrame, keep_payload: bool = True) -> DataFrame:
     """Parse each document and classify it.
 
@@ -123,8 +133,7 @@ def parse(located: DataFrame, keep_payload: bool = True) -> DataFrame:
     truncated, invalid UTF-8), ``empty`` when the payload is null, not an
     object or an empty object, and ``ok`` otherwise.
     """
-    doc = _document(F.col("content"))
-    out = located.withColumn("_doc", doc).withColumn("payload", _payload(F.col("_doc")))
+    out = _with_document(located).withColumn("payload", _payload(F.col("_doc")))
     out = out.withColumn(
         "status",
         F.when(F.col("_doc").isNull(), F.lit("corrupt"))
@@ -166,10 +175,5 @@ def choose_latest(spark: SparkSession, listing: DataFrame) -> DataFrame:
     located = locate(listing)
     chosen_ids = winners(parse(located, keep_payload=False))
     docs = located.select("path", "src_file", "src_row", "modification_time", "content")
-    joined = docs.join(chosen_ids, on=["path", "src_file", "src_row"], how="inner")
-    return joined.select(
-        *FILE_KEY,
-        "path",
-        "modification_time",
-        _payload(_document(F.col("content"))).alias("payload"),
-    )
+    joined = _with_document(docs.join(chosen_ids, on=["path", "src_file", "src_row"], how="inner"))
+    return joined.select(*FILE_KEY, "path", "modification_time", _payload(F.col("_doc")).alias("payload"))

@@ -74,7 +74,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
     _overwrite_partitions(spark.read.parquet(f"{stage}/chosen"), chosen_path, PERIOD)
 
     chosen = spark.read.parquet(chosen_path).join(periods, PERIOD, "left_semi")
-    docs = chosen.select(*FILE_KEY, "path", "modification_time", documents.payload_of(F.col("content")).alias("payload"))
+    docs = documents.with_payload(chosen.select(*FILE_KEY, "path", "modification_time", "content")).drop("content")
     for fact in FACTS:
         if load.FACT_LISTING[fact] != listing:
             continue

@@ -97,8 +97,9 @@ SNAPSHOT_TABLES = ("dim_state", "dim_date", "agg_user", "agg_insurance")
 
 def export_csv_snapshots(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write dim_state, dim_date, agg_user and agg_insurance as headed CSV
-    folders; returns each snapshot's row count as read back with its schema."""
-    root = (out_dir or default_output(spark, "csv_snapshots")).rstrip("/")
+    folders (in a new run folder under ``out_dir``); returns each snapshot's row
+    count as read back with its schema."""
+    root = f"{(out_dir or default_output(spark, 'csv_snapshots')).rstrip('/')}/{sinks.new_version()}"
     wh = Warehouse.from_listings(spark, source_dir)
     paths = {t: f"{root}/{t}" for t in SNAPSHOT_TABLES}
     for t in SNAPSHOT_TABLES:
@@ -117,9 +118,10 @@ def export_csv_snapshots(spark: SparkSession, source_dir: str, out_dir: str | No
 
 def warehouse_layout(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every fact table partitioned by year and quarter (rows ordered by
-    state), so period filters read only the matching folders. Returns the
-    number of (year, quarter) partitions written per table."""
-    root = (out_dir or default_output(spark, "layout")).rstrip("/")
+    state, in a new run folder under ``out_dir``), so period filters read only
+    the matching folders. Returns the number of (year, quarter) partitions
+    written per table."""
+    root = f"{(out_dir or default_output(spark, 'layout')).rstrip('/')}/{sinks.new_version()}"
     wh = Warehouse.from_listings(spark, source_dir)
     parts = []
     for t in FACTS:

@@ -227,3 +227,17 @@ FACT_LISTING = {
     "top_transaction_pincode": "top_documents",
     "top_user_pincode": "top_documents",
 }
+
+# The section whose documents feed each fact.
+FACT_SECTION = {
+    "agg_transaction": "aggregated/transaction",
+    "agg_user": "aggregated/user",
+    "agg_user_device": "aggregated/user",
+    "agg_insurance": "aggregated/insurance",
+    "map_transaction": "map/transaction/hover",
+    "map_user": "map/user/hover",
+    "map_insurance": "map/insurance/hover",
+    "top_transaction_district": "top/transaction",
+    "top_transaction_pincode": "top/transaction",
+    "top_user_pincode": "top/user",
+}

@@ -1,8 +1,9 @@
 """Load one warehouse table from the raw listings, write it, and return it.
 
 Each ``load_<table>`` derives its table from the listings, writes it as
-Parquet under ``out_dir`` (by default the session's shared checkpoint folder)
-and returns the table as read back from what was written.
+Parquet to a new run folder ``<out_dir>/<table>/<run>`` (by default under the
+session's shared checkpoint folder) and returns the table as read back from
+what was written.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from paylens.warehouse import Warehouse
 
 def load_table(spark: SparkSession, source_dir: str, table: str, out_dir: str | None = None) -> DataFrame:
     root = (out_dir or default_output(spark, "tables")).rstrip("/")
-    path = f"{root}/{table}"
+    path = f"{root}/{table}/{sinks.new_version()}"
     sinks.write_table(Warehouse.from_listings(spark, source_dir).table(table), path)
     return spark.read.schema(schema_of(table)).parquet(path)
 

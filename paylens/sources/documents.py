@@ -166,14 +166,15 @@ def choose_latest(spark: SparkSession, listing: DataFrame) -> DataFrame:
     """The delivery of every file key that feeds the warehouse, with its payload.
 
     Returns section, state, year, quarter, path, modification_time and payload.
-    Only the small row identities go through the aggregate; the documents are
-    joined back on their unique identity, so the join has no hot key. Spark's
-    adaptive execution broadcasts the winners only when their measured size is
-    below the broadcast threshold and shuffles both sides otherwise.
+    Only the small row identities go through the aggregate; the raw documents
+    are joined back on their unique row identity (no hot key) and only the
+    winners are parsed a second time. The winners grow with the data, so there
+    is no broadcast hint: adaptive execution broadcasts them only when their
+    measured size is under the threshold and otherwise shuffles both sides.
     """
     enable_lenient_json(spark)
     located = locate(listing)
     chosen_ids = winners(parse(located, keep_payload=False))
-    docs = located.select("path", "src_file", "src_row", "modification_time", "content")
-    joined = _with_document(docs.join(chosen_ids, on=["path", "src_file", "src_row"], how="inner"))
-    return joined.select(*FILE_KEY, "path", "modification_time", _payload(F.col("_doc")).alias("payload"))
+    docs = located.select(*FILE_KEY, "path", "src_file", "src_row", "modification_time", "content")
+    joined = docs.join(chosen_ids, on=[*FILE_KEY, "path", "src_file", "src_row"], how="inner")
+    return with_payload(joined).select(*FILE_KEY, "path", "modification_time", "payload")

@@ -26,10 +26,11 @@ def new_version() -> str:
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Replace the Parquet table at ``path``; an empty frame still writes a
-    readable (empty) table with its schema."""
+    """Write a new Parquet table at ``path``, which must not exist yet (every
+    job writes into a fresh folder of its own, so nothing is ever replaced).
+    An empty frame still writes a readable, empty table with its schema."""
     out = df.repartition(partitions) if partitions else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
 
 
 def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -65,8 +66,8 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
-    """Headed CSV folder holding exactly the rows of ``df``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """New headed CSV folder holding exactly the rows of ``df``."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -82,6 +83,6 @@ def write_by_period(df: DataFrame, path: str, files_hint: int | None = None) ->
     """
     n = files_hint or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, "year", "quarter", "state")
-    ranged.sortWithinPartitions("year", "quarter", "state").write.mode("overwrite").partitionBy(
+    ranged.sortWithinPartitions("year", "quarter", "state").write.mode("errorifexists").partitionBy(
         "year", "quarter"
     ).parquet(path)

@@ -5,24 +5,26 @@ landing folder are new micro-batches). Every micro-batch is applied with
 ``foreachBatch``:
 
 1. The batch's usable deliveries are located and parsed.
-2. The affected (section, year, quarter) partitions of the *chosen delivery*
-   table are read and merged with the batch: per file key the newest delivery
-   wins (modification_time, then path), whichever batch it came in. An
-   earlier-stamped delivery that lands later therefore never replaces a newer
-   one, and exact copies change nothing.
-3. The merged partitions are staged under a folder named by the batch id,
-   then swapped in with a dynamic partition overwrite.
-4. The affected (year, quarter) partitions of each fact table are rebuilt from
-   the chosen deliveries of those periods and swapped in the same way.
-
-Progress lives in the stream checkpoint. A batch that is replayed after a stop
-recomputes the same staging output from the same inputs, so a restart neither
-loses nor double-counts rows. Only the periods a batch touches are rewritten.
+2. For the (section, year, quarter) periods the batch touches, the current
+   chosen deliveries are merged with the batch: per file key the newest
+   delivery wins (modification_time, then path), whichever batch it came in.
+   An earlier-stamped delivery that lands later never replaces a newer one,
+   and exact copies change nothing.
+3. The merged chosen deliveries, and every fact table's rows for those
+   periods, are written to new commit folders.
+4. One row per (table, period) is appended to a commit log; the current
+   content of a period is the one in its latest committed folder.
+
+Nothing is overwritten or deleted: a replayed batch writes a fresh commit
+folder, and folders that never reached the log are ignored. Progress lives in
+the stream checkpoint, so a restart neither loses nor double-counts rows, and
+each batch rewrites only the periods it touches.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ from paylens.sources.documents import FILE_KEY, LISTING_SCHEMA, SECTIONS_BY_LIST
 
 PERIOD = ["section", "year", "quarter"]
 _CHOSEN_COLS = [*FILE_KEY, "modification_time", "path", "src_file", "src_row", "content"]
+LOG_DDL = "kind string, name string, section string, year int, quarter int, batch_id bigint, commit_id string"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -45,8 +48,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+def _log(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    path = f"{out_dir}/_log"
+    return spark.read.schema(LOG_DDL).parquet(path) if _exists(spark, path) else None
+
+
+def _latest_commits(log: DataFrame, kind: str, name: str) -> DataFrame:
+    """Per period, the commit that holds its current rows."""
+    entries = log.where((F.col("kind") == kind) & (F.col("name") == name))
+    best = entries.groupBy(*PERIOD).agg(F.max(F.struct("batch_id", "commit_id")).alias("b"))
+    return best.select(*PERIOD, F.col("b.commit_id").alias("commit_id"))
+
+
+def _current(spark: SparkSession, out_dir: str, kind: str, name: str, folder: str) -> DataFrame | None:
+    """Current rows of a committed table: each period from its latest commit."""
+    log = _log(spark, out_dir)
+    if log is None or not _exists(spark, folder):
+        return None
+    rows = spark.read.option("basePath", folder).parquet(folder)
+    latest = _latest_commits(log, kind, name)
+    if kind == "fact":
+        return rows.join(latest.drop("section"), ["year", "quarter", "commit_id"], "left_semi").drop("commit_id")
+    return rows.join(latest, [*PERIOD, "commit_id"], "left_semi").drop("commit_id")
 
 
 def _newest(rows: DataFrame) -> DataFrame:
@@ -59,40 +82,46 @@ def _newest(rows: DataFrame) -> DataFrame:
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, listing: str) -> None:
     """Merge one micro-batch of a listing into the chosen deliveries and facts."""
     documents.enable_lenient_json(spark)
+    commit = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    work = f"{out_dir}/_work/{listing}/{commit}"
     parsed = documents.parse(documents.locate(batch), keep_payload=False)
     fresh = parsed.where(F.col("status") == "ok").select(*_CHOSEN_COLS)
-    stage = f"{out_dir}/_staging/{listing}/batch={batch_id}"
-    chosen_path = f"{out_dir}/_chosen/{listing}"
-    # The affected periods are a set bounded by sections x calendar.
-    fresh.select(*PERIOD).distinct().write.mode("overwrite").parquet(f"{stage}/periods")
-    periods = spark.read.parquet(f"{stage}/periods")
+    # The touched periods: bounded by sections x calendar.
+    fresh.select(*PERIOD).distinct().write.mode("errorifexists").parquet(f"{work}/periods")
+    periods = spark.read.parquet(f"{work}/periods")
+
+    chosen_root = f"{out_dir}/_chosen/{listing}"
+    old = _current(spark, out_dir, "chosen", listing, chosen_root)
     merged = fresh
-    if _exists(spark, chosen_path):
-        old = spark.read.parquet(chosen_path).select(*_CHOSEN_COLS).join(periods, PERIOD, "left_semi")
-        merged = old.unionByName(fresh)
-    _newest(merged).write.mode("overwrite").parquet(f"{stage}/chosen")
-    _overwrite_partitions(spark.read.parquet(f"{stage}/chosen"), chosen_path, PERIOD)
-
-    chosen = spark.read.parquet(chosen_path).join(periods, PERIOD, "left_semi")
-    docs = documents.with_payload(chosen.select(*FILE_KEY, "path", "modification_time", "content")).drop("content")
+    if old is not None:
+        merged = old.select(*_CHOSEN_COLS).join(periods, PERIOD, "left_semi").unionByName(fresh)
+    chosen_commit = f"{chosen_root}/commit_id={commit}"
+    _newest(merged).write.mode("errorifexists").parquet(chosen_commit)
+
+    docs = documents.with_payload(spark.read.parquet(chosen_commit)).select(
+        *FILE_KEY, "path", "modification_time", "payload"
+    )
+    stamp = [F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(commit).alias("commit_id")]
+    log_rows = periods.select(F.lit("chosen").alias("kind"), F.lit(listing).alias("name"), *PERIOD, *stamp)
     for fact in FACTS:
         if load.FACT_LISTING[fact] != listing:
             continue
-        rows = load.FACT_BUILDERS[fact](docs)
-        staged = f"{stage}/{fact}"
-        rows.write.mode("overwrite").parquet(staged)
-        _overwrite_partitions(spark.read.parquet(staged), f"{out_dir}/{fact}", ["year", "quarter"])
+        load.FACT_BUILDERS[fact](docs).write.mode("errorifexists").parquet(f"{out_dir}/{fact}/commit_id={commit}")
+        fact_periods = periods.where(F.col("section") == load.FACT_SECTION[fact]).select(
+            F.lit("fact").alias("kind"), F.lit(fact).alias("name"), F.lit(None).cast("string").alias("section"),
+            "year", "quarter", *stamp,
+        ).distinct()
+        log_rows = log_rows.unionByName(fact_periods)
+    # The commit becomes visible only once its log rows are appended.
+    shape(log_rows, LOG_DDL).coalesce(1).write.mode("append").parquet(f"{out_dir}/_log")
 
 
 def read_fact(spark: SparkSession, out_dir: str, fact: str) -> DataFrame:
     """A fact table kept by the incremental load, in its declared schema."""
-    if not _exists(spark, f"{out_dir}/{fact}"):
+    rows = _current(spark, out_dir, "fact", fact, f"{out_dir}/{fact}")
+    if rows is None:
         return spark.createDataFrame([], schema_of(fact))
-    return shape(spark.read.parquet(f"{out_dir}/{fact}"), load_ddl(fact))
-
-
-def load_ddl(fact: str) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema_of(fact).fields)
+    return shape(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema_of(fact).fields))
 
 
 def start(
@@ -121,8 +150,14 @@ def start(
     return writer.start()
 
 
-def run_until_caught_up(spark: SparkSession, landing_dir: str, listings: tuple[str, ...], out_dir: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> None:
+def run_until_caught_up(
+    spark: SparkSession,
+    landing_dir: str,
+    listings: tuple[str, ...],
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
     """Process everything that has landed so far for each listing, then stop."""
     for listing in listings:
         start(spark, landing_dir, listing, out_dir, checkpoint, max_files_per_trigger).awaitTermination()

@@ -7,7 +7,9 @@ thousands with ',' and rounded half to even from the double value, as
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,3 +60,20 @@ def count_words(value: Column) -> Column:
         .when(x >= 1e5, _scaled(x, 1e5, 2, " lakh"))
         .otherwise(F.format_number(x, 0))
     )
+
+
+# Label styles by name.
+STYLES = {
+    "inr_compact": inr_compact,
+    "human_count": human_count,
+    "inr_crore": inr_crore,
+    "inr_lakh_crore": inr_lakh_crore,
+    "count_words": count_words,
+}
+
+
+def display_table(df: DataFrame, styles: Mapping[str, str]) -> DataFrame:
+    """Add a ``<column>_label`` text column for every ``column: style`` pair."""
+    for col, style in styles.items():
+        df = df.withColumn(f"{col}_label", STYLES[style](F.col(col)))
+    return df

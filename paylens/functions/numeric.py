@@ -63,3 +63,9 @@ def growth_pct(cur: Column, prev: Column, places: int) -> Column:
 def round_half_up(value: Column, places: int) -> Column:
     """Round a double half away from zero and keep it a double."""
     return F.round(value, places).cast("double")
+
+
+def safe_pct(num: Column, den: Column, places: int = 2) -> Column:
+    """Percentage for display cards: like :func:`pct`, but 0.0 instead of null
+    when the denominator is zero or missing."""
+    return F.coalesce(pct(num, den, places), F.lit(0.0))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.functions.labels import count_words, inr_crore, inr_lakh_crore
 from paylens.functions.numeric import growth_pct, pct, ratio
 from paylens.operators import periods, ranking
 from paylens.operators.shares import total
@@ -209,3 +210,59 @@ def hierarchy_totals(wh: Warehouse) -> DataFrame:
     level = F.when(F.col("_g") == 3, "country").when(F.col("_g") == 1, "region").otherwise("state")
     out = rolled.withColumn("level", level)
     return shape(out, f"level string, region string, state_display string, txn_amount {AMT}")
+
+
+# How each report figure is labelled: lakh crore, crore, counts, rupees or percent.
+KPI_STYLES = {
+    "total_value": "lakh_crore",
+    "total_count": "count",
+    "atv": "rupees",
+    "cagr": "percent",
+    "yoy_last": "percent",
+    "lq_value": "crore",
+    "top_state_share": "percent",
+    "top5_share": "percent",
+    "top10_share": "percent",
+    "q4_uplift": "percent",
+    "ins_value": "crore",
+    "ins_count": "count",
+    "users": "count",
+    "opens": "count",
+    "opu": "plain",
+}
+
+
+def _label(metric: F.Column, value: F.Column) -> F.Column:
+    style = F.create_map(*[F.lit(x) for kv in KPI_STYLES.items() for x in kv])[metric]
+    return (
+        F.when(value.isNull(), F.lit("n/a"))
+        .when(style == "lakh_crore", inr_lakh_crore(value))
+        .when(style == "crore", inr_crore(value))
+        .when(style == "count", count_words(value))
+        .when(style == "rupees", F.concat(F.lit("Rs "), F.format_number(value, 2)))
+        .when(style == "percent", F.concat(F.format_number(value, 2), F.lit("%")))
+        .otherwise(F.format_number(value, 1))
+    )
+
+
+@query
+def report_kpi_table(wh: Warehouse) -> DataFrame:
+    """The report's figures as one long table: section, metric, value (double)
+    and a readable display string."""
+    sections = {
+        "headline": (report_headline.over(wh), ["total_value", "total_count", "atv", "cagr", "yoy_last", "lq_value"]),
+        "concentration": (report_state_concentration.over(wh), ["top_state_share", "top5_share", "top10_share"]),
+        "seasonality": (report_seasonality.over(wh), ["q4_uplift"]),
+        "insurance": (report_insurance.over(wh), ["ins_value", "ins_count"]),
+        "users": (report_users.over(wh), ["users", "opens", "opu"]),
+    }
+    parts = []
+    for section, (df, metrics) in sections.items():
+        wide = df.select(*[F.col(m).cast("double").alias(m) for m in metrics])
+        long = wide.unpivot([], metrics, "metric", "value").select(F.lit(section).alias("section"), "metric", "value")
+        parts.append(long)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    out = out.withColumn("display", _label(F.col("metric"), F.col("value")))
+    return shape(out, "section string, metric string, value double, display string")

@@ -7,8 +7,12 @@ deployment must set; nothing is ever written to a machine-local temp folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from paylens.plans import load
 from paylens.plans.common import shape
@@ -25,17 +29,35 @@ def default_output(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/paylens/{name}"
 
 
+# Independent writes of one load run as concurrent Spark jobs, so small tables
+# do not leave the cluster idle while they wait their turn.
+WRITE_CONCURRENCY = 4
+
+
+def run_concurrently(
+    spark: SparkSession, tasks: list[Callable[[], None]], workers: int = WRITE_CONCURRENCY
+) -> None:
+    """Run independent Spark actions from a few driver threads; any failure is raised."""
+    wrap = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(wrap(t)) for t in tasks]:
+            future.result()
+
+
 def stage_chosen_documents(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, str]:
     """Write the chosen delivery of every file key, per listing, as Parquet
     (payload kept as a variant). Later steps read these instead of re-parsing
     the raw listings, and the write cuts the lineage of the parse."""
-    paths = {}
-    for listing in documents.SECTIONS_BY_LISTING:
-        chosen = documents.choose_latest(
-            spark, documents.read_listing(spark, f"{source_dir.rstrip('/')}/{listing}.parquet")
-        )
-        paths[listing] = f"{out_dir}/_chosen/{listing}"
-        sinks.write_table(chosen, paths[listing])
+    paths = {listing: f"{out_dir}/_chosen/{listing}" for listing in documents.SECTIONS_BY_LISTING}
+
+    def stage(listing: str) -> Callable[[], None]:
+        def run() -> None:
+            listing_df = documents.read_listing(spark, f"{source_dir.rstrip('/')}/{listing}.parquet")
+            sinks.write_table(documents.choose_latest(spark, listing_df), paths[listing])
+
+        return run
+
+    run_concurrently(spark, [stage(listing) for listing in paths])
     return paths
 
 
@@ -44,10 +66,19 @@ def build_tables(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str
     documents.enable_lenient_json(spark)
     chosen = stage_chosen_documents(spark, source_dir, out_dir)
     paths = {t: f"{out_dir}/{t}" for t in TABLES}
-    for fact in FACTS:
-        docs = spark.read.parquet(chosen[load.FACT_LISTING[fact]])
-        sinks.write_table(load.FACT_BUILDERS[fact](docs), paths[fact])
-    sinks.write_table(load.dim_state(spark.read.parquet(f"{source_dir.rstrip('/')}/state_registry.parquet")), paths["dim_state"])
+
+    def fact_task(fact: str) -> Callable[[], None]:
+        def run() -> None:
+            docs = spark.read.parquet(chosen[load.FACT_LISTING[fact]])
+            sinks.write_table(load.FACT_BUILDERS[fact](docs), paths[fact])
+
+        return run
+
+    def dim_state_task() -> None:
+        registry = spark.read.parquet(f"{source_dir.rstrip('/')}/state_registry.parquet")
+        sinks.write_table(load.dim_state(registry), paths["dim_state"])
+
+    run_concurrently(spark, [fact_task(f) for f in FACTS] + [dim_state_task])
     txn = spark.read.schema(schema_of("agg_transaction")).parquet(paths["agg_transaction"])
     sinks.write_table(load.dim_date(txn), paths["dim_date"])
     return paths

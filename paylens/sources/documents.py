@@ -63,6 +63,29 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_tree(spark: SparkSession, root: str) -> DataFrame:
+    """List a delivery tree of ``*.json`` files straight from storage, in the
+    listing shape (path, modification_time, length, content plus row identity).
+
+    Spark's binary-file reader skips zero-byte files, so an empty delivery does
+    not appear here at all (it would otherwise count as corrupt).
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .load(root)
+    )
+    return files.select(
+        "path",
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        "content",
+        F.col("path").alias("src_file"),
+        F.lit(0).cast("bigint").alias("src_row"),
+    )
+
+
 def read_listings(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> DataFrame:
     """Union of several listings under ``source_dir`` (``<name>.parquet`` each)."""
     frames = [read_listing(spark, f"{source_dir.rstrip('/')}/{n}.parquet") for n in names]

@@ -1,5 +1,6 @@
 """Name cleaning, document classification and the measure rules on hand-built rows."""
 
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -92,3 +93,18 @@ def test_latest_delivery_and_measure_rules(spark):
         ("C", 12, "3.50"),
         ("G", 7, "0.00"),
     ]
+
+
+def test_read_tree_from_files(spark, scratch):
+    # Made-up deliveries written as files: an old and a newer copy of one key.
+    old = b'{"data": {"transactionData": [{"name": "X", "paymentInstruments": [{"count": 1, "amount": 1}]}]}}'
+    new = b'{"data": {"transactionData": [{"name": "X", "paymentInstruments": [{"count": 2, "amount": 2.5}]}]}}'
+    for stamp, body in (("20240101T000000Z", old), ("20240201T000000Z", new)):
+        folder = f"{scratch}/landing/{stamp}/feed-000/aggregated/transaction/country/india/state/s/2023/4"
+        os.makedirs(os.path.dirname(folder), exist_ok=True)
+        with open(f"{folder}.json", "wb") as fh:
+            fh.write(body)
+        os.utime(f"{folder}.json", (1_700_000_000 if stamp.startswith("202401") else 1_800_000_000,) * 2)
+    docs = documents.choose_latest(spark, documents.read_tree(spark, f"{scratch}/landing"))
+    rows = [(r.state, r.year, r.quarter, r.category, r.txn_count, str(r.txn_amount)) for r in load.agg_transaction(docs).collect()]
+    assert rows == [("s", 2023, 4, "X", 2, "2.50")]

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from paylens.plans import load
 from paylens.plans.common import shape
-from paylens.plans.jobs import default_output
+from paylens.plans.jobs import default_output, run_concurrently
 from paylens.schemas import FACTS, schema_of
 from paylens.sources import documents
 from paylens.sources.documents import FILE_KEY, LISTING_SCHEMA, SECTIONS_BY_LISTING
@@ -103,10 +103,17 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
     )
     stamp = [F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(commit).alias("commit_id")]
     log_rows = periods.select(F.lit("chosen").alias("kind"), F.lit(listing).alias("name"), *PERIOD, *stamp)
-    for fact in FACTS:
-        if load.FACT_LISTING[fact] != listing:
-            continue
-        load.FACT_BUILDERS[fact](docs).write.mode("errorifexists").parquet(f"{out_dir}/{fact}/commit_id={commit}")
+    facts = [f for f in FACTS if load.FACT_LISTING[f] == listing]
+
+    def write_fact(fact: str):
+        def run() -> None:
+            rows = load.FACT_BUILDERS[fact](docs)
+            rows.write.mode("errorifexists").parquet(f"{out_dir}/{fact}/commit_id={commit}")
+
+        return run
+
+    run_concurrently(spark, [write_fact(f) for f in facts])
+    for fact in facts:
         fact_periods = periods.where(F.col("section") == load.FACT_SECTION[fact]).select(
             F.lit("fact").alias("kind"), F.lit(fact).alias("name"), F.lit(None).cast("string").alias("section"),
             "year", "quarter", *stamp,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.plans import load
@@ -27,8 +28,15 @@ class Warehouse:
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_listings(cls, spark: SparkSession, source_dir: str) -> Warehouse:
-        """Derive every table from ``<source_dir>/<listing>.parquet`` on demand."""
+    def from_listings(cls, spark: SparkSession, source_dir: str, persist: bool = True) -> Warehouse:
+        """Derive every table from ``<source_dir>/<listing>.parquet`` on demand.
+
+        With ``persist`` each derived table is kept (memory, spilling to disk)
+        once first computed, so a query that reads a table in several passes,
+        and later queries over the same listings, parse the documents once.
+        A lost executor's blocks are recomputed from the listings.
+        :meth:`release` frees them.
+        """
         root = source_dir.rstrip("/")
         chosen: dict[str, DataFrame] = {}
 
@@ -39,13 +47,17 @@ class Warehouse:
                 )
             return chosen[listing]
 
-        def build(name: str) -> DataFrame:
+        def derive(name: str) -> DataFrame:
             if name == "dim_state":
                 return load.dim_state(spark.read.parquet(f"{root}/state_registry.parquet"))
             if name == "dim_date":
                 return load.dim_date(wh.table("agg_transaction"))
             return load.FACT_BUILDERS[name](chosen_docs(load.FACT_LISTING[name]))
 
+        def build(name: str) -> DataFrame:
+            df = derive(name)
+            return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
+
         wh = cls(spark, build)
         wh.source_dir = root
         return wh
@@ -70,6 +82,12 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLES}
 
+    def release(self) -> None:
+        """Free any persisted tables handed out so far."""
+        for df in self._cache.values():
+            df.unpersist()
+        self._cache.clear()
+
     # Short names used throughout the query catalogue.
     @property
     def txn(self) -> DataFrame:

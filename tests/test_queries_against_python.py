@@ -177,3 +177,55 @@ def test_coverage_gaps(spark, case):
     have = {(x[0], x[1], x[2]) for x in t}
     want = {(s, y, q) for s in {x[0] for x in t} for y in years for q in quarters} - have
     assert set(rows_of(quality.coverage_gaps(spark, wh))) == want
+
+
+@pytest.mark.parametrize("year,quarter", [(None, None), (2022, None), (None, 4), (2020, 2), (1900, None)])
+def test_state_ranking_with_filters(spark, case, year, quarter):
+    wh, facts, reg = case
+
+    def keep(x):
+        return (not year or x[1] == year) and (not quarter or x[2] == quarter)
+
+    rows = [x for x in facts["agg_transaction"] if keep(x) and x[0] in reg]
+    amt = sums(rows, lambda x: (reg[x[0]]["state_display"], reg[x[0]]["region"]), lambda x: x[5])
+    cnt = sums(rows, lambda x: (reg[x[0]]["state_display"], reg[x[0]]["region"]), lambda x: Decimal(x[4]))
+    total = sum(amt.values())
+    want = {}
+    for k, a in amt.items():
+        rank = 1 + sum(1 for b in amt.values() if b > a)
+        c = int(cnt[k])
+        want[k] = (a, c, pct(a, total, 2), rank, r(float(a) / c, 2) if c else None)
+    got = {
+        (row.state, row.region): (row.txn_amount, row.txn_count, row.market_share_pct, row.rank, row.avg_ticket)
+        for row in dashboard.state_ranking(spark, wh, year=year, quarter=quarter).collect()
+    }
+    assert got == want
+
+
+@pytest.mark.parametrize("year,quarter", [(None, None), (2021, None), (None, 1)])
+def test_top_districts_with_filters(spark, case, year, quarter):
+    wh, facts, _ = case
+
+    def keep(x):
+        return (not year or x[1] == year) and (not quarter or x[2] == quarter)
+
+    per = sums([x for x in facts["map_transaction"] if keep(x)], lambda x: x[3], lambda x: x[5])
+    want = [d for d, _ in sorted(per.items(), key=lambda kv: (-kv[1], kv[0]))[:15]]
+    got = [row.district for row in dashboard.top_districts(spark, wh, year=year, quarter=quarter).collect()]
+    assert got == want
+
+
+def test_views_and_procedure(spark, case):
+    from paylens.plans import views
+
+    wh, facts, reg = case
+    t = facts["agg_transaction"]
+    per = sums([x for x in t if x[0] in reg], lambda x: (x[0], x[1], x[2]), lambda x: x[5])
+    got = {(row.state, row.year, row.quarter): row.txn_amount for row in views.vw_state_txn_summary(spark, wh).collect()}
+    assert got == per
+    y, q = max((x[1], x[2]) for x in t)
+    period = sums([x for x in t if (x[1], x[2]) == (y, q) and x[0] in reg], lambda x: reg[x[0]]["state_display"], lambda x: x[5])
+    want = sorted(period.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+    got_sp = [(row.state_display, row.txn_amount) for row in views.sp_top_states(spark, wh, year=y, quarter=q, limit=3).collect()]
+    assert got_sp == want
+    assert views.sp_top_states(spark, wh, year=1900, quarter=1, limit=3).count() == 0

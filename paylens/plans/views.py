@@ -62,7 +62,7 @@ def vw_insurance_state(wh: Warehouse) -> DataFrame:
 def sp_top_states(wh: Warehouse, year: int | None = None, quarter: int | None = None, limit: int = 10) -> DataFrame:
     """Top states by value for one period and a limit.
 
-    The period is required by the procedure's contract; when ``year`` and
+    The procedure is defined for one period; when ``year`` and
     ``quarter`` are omitted the latest period of agg_transaction is used.
     A period with no rows gives an empty result.
     """

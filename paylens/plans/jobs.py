@@ -133,8 +133,11 @@ def export_csv_snapshots(spark: SparkSession, source_dir: str, out_dir: str | No
     root = f"{(out_dir or default_output(spark, 'csv_snapshots')).rstrip('/')}/{sinks.new_version()}"
     wh = Warehouse.from_listings(spark, source_dir)
     paths = {t: f"{root}/{t}" for t in SNAPSHOT_TABLES}
-    for t in SNAPSHOT_TABLES:
-        sinks.write_csv_snapshot(wh.table(t), paths[t])
+
+    def snapshot(t: str) -> Callable[[], None]:
+        return lambda: sinks.write_csv_snapshot(wh.table(t), paths[t])
+
+    run_concurrently(spark, [snapshot(t) for t in SNAPSHOT_TABLES])
     parts = [
         sinks.read_csv_snapshot(spark, paths[t], t).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"
@@ -154,11 +157,14 @@ def warehouse_layout(spark: SparkSession, source_dir: str, out_dir: str | None =
     written per table."""
     root = f"{(out_dir or default_output(spark, 'layout')).rstrip('/')}/{sinks.new_version()}"
     wh = Warehouse.from_listings(spark, source_dir)
+
+    def layout(t: str) -> Callable[[], None]:
+        return lambda: sinks.write_by_period(wh.table(t), f"{root}/{t}")
+
+    run_concurrently(spark, [layout(t) for t in FACTS])
     parts = []
     for t in FACTS:
-        path = f"{root}/{t}"
-        sinks.write_by_period(wh.table(t), path)
-        back = spark.read.parquet(path)
+        back = spark.read.parquet(f"{root}/{t}")
         parts.append(
             back.agg(F.countDistinct("year", "quarter").alias("partitions")).select(F.lit(t).alias("table_name"), "partitions")
         )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 # plus the four ASCII information separators, which Python's str.strip also removes.
 _EDGE_SPACE = r"^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
 
-# A piece starts at every letter that follows a non-letter, so inside a piece only the
-# first character can be a letter that opens a word.
-_WORD_START = r"(?<=\P{L})(?=\p{L})"
+# The text as consecutive pieces, each a run of non-letters followed by a run of
+# letters; the first letter of each piece is the one that follows a non-letter.
+_PIECE = r"(\P{L}*)(\p{L}*)"
 
 
 def strip_space(col: Column) -> Column:
@@ -26,9 +26,12 @@ def title_case(col: Column) -> Column:
     Spark's ``initcap`` only capitalises after spaces, so ``o'neil`` would stay
     ``O'neil``; this gives ``O'Neil`` and ``24Th``.
     """
-    pieces = F.split(col, _WORD_START)
-    cased = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
+    gaps = F.regexp_extract_all(col, F.lit(_PIECE), 1)
+    words = F.regexp_extract_all(col, F.lit(_PIECE), 2)
+    cased = F.zip_with(
+        gaps,
+        words,
+        lambda gap, word: F.concat(gap, F.upper(F.substring(word, 1, 1)), F.lower(F.substring(word, 2, 1 << 30))),
     )
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
 

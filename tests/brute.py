@@ -100,7 +100,7 @@ def clean_ok(*vals):
 def title(s):
     out, prev_letter = [], False
     for ch in s:
-        out.append(ch.lower() if prev_letter else ch.upper())
+        out.append((ch.lower() if prev_letter else ch.upper()) if ch.isalpha() else ch)
         prev_letter = ch.isalpha()
     return "".join(out)
 

@@ -108,3 +108,34 @@ def test_read_tree_from_files(spark, scratch):
     docs = documents.choose_latest(spark, documents.read_tree(spark, f"{scratch}/landing"))
     rows = [(r.state, r.year, r.quarter, r.category, r.txn_count, str(r.txn_amount)) for r in load.agg_transaction(docs).collect()]
     assert rows == [("s", 2023, 4, "X", 2, "2.50")]
+
+
+def test_title_case_matches_rule_on_generated_names(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from paylens.functions.text import title_case
+
+    alphabet = st.sampled_from(list("abcXYZ ñÉß'-09_.& ") + ["क", "中", "\U0001d400"])
+
+    def expected(s):
+        out, prev_letter = [], False
+        for ch in s:
+            out.append((ch.lower() if prev_letter else ch.upper()) if ch.isalpha() else ch)
+            prev_letter = ch.isalpha()
+        return "".join(out)
+
+    samples = []
+
+    @settings(max_examples=200, suppress_health_check=[HealthCheck.function_scoped_fixture], deadline=None)
+    @given(st.text(alphabet=alphabet, max_size=12))
+    def collect(s):
+        samples.append(s)
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = df.select("s", title_case(F.col("s")).alias("t")).collect()
+    # Letters with context-dependent case (final sigma) or titlecase forms are
+    # left out of the alphabet; the fixed cases above cover them.
+    for row in got:
+        assert row.t == expected(row.s), row.s

@@ -200,3 +200,46 @@ def insurance_value_share(wh: Warehouse) -> DataFrame:
     """Premium as a share of all transaction value, nationally."""
     out = wh.insurance.agg(pct(F.sum("premium_amount"), total(wh.txn, "txn_amount"), 3).alias("premium_pct_of_value"))
     return shape(out, "premium_pct_of_value double")
+
+
+@query
+def category_volume_vs_value(wh: Warehouse) -> DataFrame:
+    """Each category's share of value against its share of volume; a positive
+    gap means the category carries more value than its transaction count."""
+    per = wh.txn.groupBy("category").agg(F.sum("txn_amount").alias("amt"), F.sum("txn_count").alias("cnt"))
+    out = per.select(
+        "category",
+        pct(F.col("amt"), total(wh.txn, "txn_amount"), 2).alias("value_share_pct"),
+        pct(F.col("cnt"), total(wh.txn, "txn_count"), 2).alias("volume_share_pct"),
+    ).withColumn("share_gap", F.round(F.col("value_share_pct") - F.col("volume_share_pct"), 2))
+    return shape(out, "category string, value_share_pct double, volume_share_pct double, share_gap double")
+
+
+@query
+def district_pareto(wh: Warehouse) -> DataFrame:
+    """Cumulative value share walking every (state, district) pair from largest
+    to smallest; equal amounts share one running value."""
+    pairs = wh.map_txn.groupBy("state", "district").agg(F.sum("txn_amount").alias("amt"))
+    walked = ranking.running_share(pairs, "amt", "running_value")
+    out = walked.withColumn("cumulative_pct", pct(F.col("running_value"), total(pairs, "amt"), 2))
+    return shape(out, f"state string, district string, amt {AMT}, running_value {AMT}, cumulative_pct double")
+
+
+@query
+def users_yoy(wh: Warehouse) -> DataFrame:
+    """Registered users per year (largest quarterly national total) with growth
+    over the previous present year."""
+    u = _yearly_users(wh).withColumn("yoy_pct", growth_pct(F.col("u"), periods.previous("u", ["year"]), 2))
+    return shape(u.withColumnRenamed("u", "registered_users"), "year int, registered_users bigint, yoy_pct double")
+
+
+@query
+def top_avg_premium_districts(wh: Warehouse, n: int = 15) -> DataFrame:
+    """The n (state, district) pairs with the highest premium per policy, all
+    time, among pairs with policies; with their premium and policies."""
+    per = wh.map_ins.groupBy("state", "district").agg(
+        F.sum("premium_amount").alias("premium"), F.sum("policy_count").alias("policies")
+    ).where(F.col("policies") > 0)
+    per = per.withColumn("avg_premium", ratio(F.col("premium"), F.col("policies")))
+    top = ranking.top_k(per, n, [F.desc("avg_premium"), F.asc("state"), F.asc("district")])
+    return shape(top, f"state string, district string, premium {AMT}, policies bigint, avg_premium double")

@@ -169,3 +169,26 @@ def test_approximate_queries_within_bounds(spark, case):
         for p, est in ((0.5, q.p50), (0.9, q.p90)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_added_insights(spark, case):
+    wh, facts, _ = case
+    t, mt, mi = facts["agg_transaction"], facts["map_transaction"], facts["map_insurance"]
+    amt = sums(t, lambda x: x[3], lambda x: x[5])
+    cnt = sums(t, lambda x: x[3], lambda x: Decimal(x[4]))
+    ta, tc = sum(amt.values()), sum(cnt.values())
+    got = {row.category: (row.value_share_pct, row.volume_share_pct) for row in insights.category_volume_vs_value(spark, wh).collect()}
+    assert got == {c: (pct(amt[c], ta, 2), pct(cnt[c], tc, 2)) for c in amt}
+
+    pairs = sums(mt, lambda x: (x[0], x[3]), lambda x: x[5])
+    total = sum(pairs.values())
+    got = {(row.state, row.district): row.running_value for row in insights.district_pareto(spark, wh).collect()}
+    assert got == {k: sum(b for b in pairs.values() if b >= a) for k, a in pairs.items()}
+    assert max(got.values()) == total
+
+    prem = sums(mi, lambda x: (x[0], x[3]), lambda x: x[5])
+    pol = sums(mi, lambda x: (x[0], x[3]), lambda x: Decimal(x[4]))
+    avg = {k: float(prem[k]) / float(pol[k]) for k in prem if pol[k] > 0}
+    want = [k for k, _ in sorted(avg.items(), key=lambda kv: (-kv[1], kv[0]))[:15]]
+    got = [(row.state, row.district) for row in insights.top_avg_premium_districts(spark, wh).collect()]
+    assert got == want

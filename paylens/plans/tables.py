@@ -81,3 +81,7 @@ def load_top_transaction_pincode(spark: SparkSession, source_dir: str, out_dir:
 def load_top_user_pincode(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The top-pincode lists of the user files."""
     return load_table(spark, source_dir, "top_user_pincode", out_dir)
+
+
+# The state dimension stated as SQL over the registry table.
+DIM_STATE_SQL = "SELECT state, state_display, region, zone FROM state_registry"

@@ -62,7 +62,12 @@ def stage_chosen_documents(spark: SparkSession, source_dir: str, out_dir: str) -
 
 
 def build_tables(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, str]:
-    """Write all twelve tables (empty ones included) under ``out_dir``."""
+    """Write all twelve tables (empty ones included) under ``out_dir``.
+
+    Facts are laid out by period (partitioned by year and quarter, rows ordered
+    by state), so period filters on the published warehouse read only the
+    matching folders.
+    """
     documents.enable_lenient_json(spark)
     chosen = stage_chosen_documents(spark, source_dir, out_dir)
     paths = {t: f"{out_dir}/{t}" for t in TABLES}
@@ -70,7 +75,7 @@ def build_tables(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str
     def fact_task(fact: str) -> Callable[[], None]:
         def run() -> None:
             docs = spark.read.parquet(chosen[load.FACT_LISTING[fact]])
-            sinks.write_table(load.FACT_BUILDERS[fact](docs), paths[fact])
+            sinks.write_by_period(load.FACT_BUILDERS[fact](docs), paths[fact])
 
         return run
 

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.plans import load
-from paylens.schemas import TABLES, schema_of
+from paylens.schemas import TABLES, conform, schema_of
 from paylens.sources import documents
 
 
@@ -68,7 +68,8 @@ class Warehouse:
         root = warehouse_dir.rstrip("/")
 
         def read(name: str) -> DataFrame:
-            return spark.read.schema(schema_of(name)).parquet(f"{root}/{name}")
+            # Period-partitioned facts come back with year and quarter last.
+            return conform(spark.read.schema(schema_of(name)).parquet(f"{root}/{name}"), name)
 
         return cls(spark, read)
 

@@ -98,3 +98,17 @@ def test_incremental_load_equals_batch_load(spark, data_dir, scratch):
     derived = Warehouse.from_listings(spark, source)
     for fact in ("agg_transaction", "agg_user", "agg_user_device", "agg_insurance"):
         assert bag(incremental.read_fact(spark, out, fact)) == bag(derived.table(fact))
+
+
+def test_empty_tables_are_written_and_readable(spark, scratch):
+    from paylens.schemas import schema_of
+
+    empty = spark.createDataFrame([], schema_of("agg_transaction"))
+    sinks.write_by_period(empty, f"{scratch}/agg_transaction")
+    sinks.write_table(spark.createDataFrame([], schema_of("dim_state")), f"{scratch}/dim_state")
+    counts = {r.table_name: r.row_count for r in sinks.row_counts(spark, {
+        "agg_transaction": f"{scratch}/agg_transaction", "dim_state": f"{scratch}/dim_state"}).collect()}
+    assert counts == {"agg_transaction": 0, "dim_state": 0}
+    wh = Warehouse.open(spark, scratch)
+    assert wh.txn.columns == [f.name for f in schema_of("agg_transaction").fields]
+    assert wh.txn.count() == 0

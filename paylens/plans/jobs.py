@@ -50,10 +50,17 @@ def stage_chosen_documents(spark: SparkSession, source_dir: str, out_dir: str) -
     the raw listings, and the write cuts the lineage of the parse."""
     paths = {listing: f"{out_dir}/_chosen/{listing}" for listing in documents.SECTIONS_BY_LISTING}
 
+    # Range-partitioned by period here, so every table built from these rows
+    # inherits contiguous period ranges and can be written by period without
+    # another shuffle.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def stage(listing: str) -> Callable[[], None]:
         def run() -> None:
             listing_df = documents.read_listing(spark, f"{source_dir.rstrip('/')}/{listing}.parquet")
-            sinks.write_table(documents.choose_latest(spark, listing_df), paths[listing])
+            chosen = documents.choose_latest(spark, listing_df)
+            ranged = chosen.repartitionByRange(parts, "section", "year", "quarter", "state")
+            sinks.write_table(ranged, paths[listing])
 
         return run
 
@@ -75,7 +82,7 @@ def build_tables(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str
     def fact_task(fact: str) -> Callable[[], None]:
         def run() -> None:
             docs = spark.read.parquet(chosen[load.FACT_LISTING[fact]])
-            sinks.write_by_period(load.FACT_BUILDERS[fact](docs), paths[fact])
+            sinks.write_period_ordered(load.FACT_BUILDERS[fact](docs), paths[fact])
 
         return run
 

@@ -74,6 +74,15 @@ def read_csv_snapshot(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).option("header", True).csv(path)
 
 
+def write_period_ordered(df: DataFrame, path: str) -> None:
+    """Write ``df``, already range-partitioned by period, partitioned by year and
+    quarter with rows ordered by state; each task holds a contiguous range of
+    periods, so it writes into only a few period folders."""
+    df.sortWithinPartitions("year", "quarter", "state").write.mode("errorifexists").partitionBy(
+        "year", "quarter"
+    ).parquet(path)
+
+
 def write_by_period(df: DataFrame, path: str, files_hint: int | None = None) -> None:
     """Write ``df`` partitioned by year and quarter, rows ordered by state.
 

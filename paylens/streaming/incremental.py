@@ -49,8 +49,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _log(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The commit log: one folder per listing, so concurrent streams never
+    append into the same folder."""
     path = f"{out_dir}/_log"
-    return spark.read.schema(LOG_DDL).parquet(path) if _exists(spark, path) else None
+    return spark.read.schema(LOG_DDL).parquet(f"{path}/*") if _exists(spark, path) else None
 
 
 def _latest_commits(log: DataFrame, kind: str, name: str) -> DataFrame:
@@ -120,7 +122,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
         ).distinct()
         log_rows = log_rows.unionByName(fact_periods)
     # The commit becomes visible only once its log rows are appended.
-    shape(log_rows, LOG_DDL).coalesce(1).write.mode("append").parquet(f"{out_dir}/_log")
+    shape(log_rows, LOG_DDL).coalesce(1).write.mode("append").parquet(f"{out_dir}/_log/{listing}")
 
 
 def read_fact(spark: SparkSession, out_dir: str, fact: str) -> DataFrame:
@@ -165,9 +167,11 @@ def run_until_caught_up(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process everything that has landed so far for each listing, then stop."""
-    for listing in listings:
-        start(spark, landing_dir, listing, out_dir, checkpoint, max_files_per_trigger).awaitTermination()
+    """Process everything that has landed so far for each listing, then stop.
+    The listings' streams run side by side; each writes only its own folders."""
+    running = [start(spark, landing_dir, listing, out_dir, checkpoint, max_files_per_trigger) for listing in listings]
+    for query in running:
+        query.awaitTermination()
 
 
 def _default_dirs(spark: SparkSession, landing_dir: str, out_dir: str | None) -> tuple[str, str]:

@@ -112,3 +112,13 @@ def test_empty_tables_are_written_and_readable(spark, scratch):
     wh = Warehouse.open(spark, scratch)
     assert wh.txn.columns == [f.name for f in schema_of("agg_transaction").fields]
     assert wh.txn.count() == 0
+
+
+def test_all_sections_stream_equals_batch_load(spark, data_dir, scratch):
+    source = f"{data_dir}/odd"
+    report = {r.table_name: r.row_count for r in incremental.stream_ingest_all_sections(spark, source, scratch).collect()}
+    derived = Warehouse.from_listings(spark, source)
+    for fact in FACTS:
+        current = incremental.read_fact(spark, f"{scratch}/tables", fact)
+        assert bag(current) == bag(derived.table(fact))
+        assert report[fact] == derived.table(fact).count()

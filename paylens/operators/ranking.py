@@ -65,7 +65,9 @@ def value_ladder(df: DataFrame, value: str, descending: bool = True) -> DataFram
     b_order = F.col("_b").desc() if descending else F.col("_b").asc()
     v_order = F.col(value).desc() if descending else F.col(value).asc()
     per_bucket = vals.groupBy("_b").agg(F.sum("n").alias("_bn"), F.sum("total").alias("_bs"))
-    # Bounded by the bucket count, so an unpartitioned window here is cheap.
+    # One row per bucket: at most 9,000 per decade of the value range (about
+    # 150,000 rows for amounts from 0.01 to 1e15), whatever the row count, so
+    # this window and the broadcast below have a size bound.
     ahead = Window.orderBy(b_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         "_b",

@@ -243,3 +243,24 @@ def top_avg_premium_districts(wh: Warehouse, n: int = 15) -> DataFrame:
     per = per.withColumn("avg_premium", ratio(F.col("premium"), F.col("policies")))
     top = ranking.top_k(per, n, [F.desc("avg_premium"), F.asc("state"), F.asc("district")])
     return shape(top, f"state string, district string, premium {AMT}, policies bigint, avg_premium double")
+
+
+@query
+def state_qoq_all(wh: Warehouse) -> DataFrame:
+    """Every state's quarterly value with growth over its previous present
+    quarter; the window is per state, so its size is bounded by the calendar."""
+    per = wh.txn.groupBy("state", "year", "quarter").agg(F.sum("txn_amount").alias("amt"))
+    prev = periods.previous("amt", ["year", "quarter"], ["state"])
+    out = per.withColumn("qoq_pct", growth_pct(F.col("amt"), prev, 2))
+    return shape(out, f"state string, year int, quarter int, amt {AMT}, qoq_pct double")
+
+
+@query
+def brand_share_by_state(wh: Warehouse) -> DataFrame:
+    """Device-brand shares of users within each state, in the latest year of
+    agg_user_device."""
+    latest = periods.latest_period(wh.devices, "year")
+    per = latest.groupBy("state", "brand").agg(F.sum("user_count").alias("users"))
+    state_total = latest.groupBy("state").agg(F.sum("user_count").alias("state_users"))
+    out = per.join(state_total, "state").withColumn("pct", pct(F.col("users"), F.col("state_users"), 2))
+    return shape(out, "state string, brand string, users bigint, pct double")

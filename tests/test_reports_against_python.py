@@ -192,3 +192,30 @@ def test_added_insights(spark, case):
     want = [k for k, _ in sorted(avg.items(), key=lambda kv: (-kv[1], kv[0]))[:15]]
     got = [(row.state, row.district) for row in insights.top_avg_premium_districts(spark, wh).collect()]
     assert got == want
+
+
+def test_per_state_series_and_brand_mix(spark, case):
+    wh, facts, _ = case
+    per = sums(facts["agg_transaction"], lambda x: (x[0], x[1], x[2]), lambda x: x[5])
+    by_state = defaultdict(list)
+    for (s, y, q), a in per.items():
+        by_state[s].append(((y, q), a))
+    want = {}
+    for s, series in by_state.items():
+        series.sort()
+        for i, ((y, q), a) in enumerate(series):
+            prev = series[i - 1][1] if i else None
+            want[(s, y, q)] = (a, pct(a - prev, prev, 2) if prev is not None else None)
+    got = {(row.state, row.year, row.quarter): (row.amt, row.qoq_pct) for row in insights.state_qoq_all(spark, wh).collect()}
+    assert got == want
+
+    d = facts["agg_user_device"]
+    y = max(x[1] for x in d)
+    users, totals = defaultdict(int), defaultdict(int)
+    for x in d:
+        if x[1] == y:
+            users[(x[0], x[3])] += x[4]
+            totals[x[0]] += x[4]
+    want = {k: (u, pct(u, totals[k[0]], 2)) for k, u in users.items()}
+    got = {(row.state, row.brand): (row.users, row.pct) for row in insights.brand_share_by_state(spark, wh).collect()}
+    assert got == want

@@ -7,13 +7,16 @@ partition, which moves every row into one task. Here they go through a
 
 1. Rows collapse to distinct values with their count and sum (a map-side
    combined aggregate, so one value held by a third of the rows is one row).
-2. Each distinct value gets an order-preserving bucket: sign, decimal exponent
-   and four leading digits. The bucket count is bounded by the number range
-   (at most about 9,000 per decade), not by the data.
-3. Per-bucket totals are accumulated in bucket order; that table is bounded,
-   so it is broadcast.
-4. Within each bucket a window partitioned by the bucket finishes the
-   accumulation.
+2. Each distinct value gets two order-preserving buckets: sign, decimal
+   exponent and four (coarse) or eight (fine) leading digits. The coarse
+   bucket count is bounded by the number range (at most 9,000 per decade), not
+   by the data.
+3. Coarse-bucket totals are accumulated in bucket order; that table is
+   bounded, so it is broadcast. Fine-bucket totals are accumulated within
+   their coarse bucket (at most 10,000 per window).
+4. Within each fine bucket a window partitioned by that bucket finishes the
+   accumulation, so values packed into a narrow band still spread over many
+   tasks.
 
 Top-k for a small constant k uses ``orderBy().limit(k)``, which Spark runs as a
 per-partition top-k followed by a merge.
@@ -38,18 +41,27 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], n: int, order: Sequence
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def _bucket(v: Column) -> Column:
-    """Order-preserving bucket of a number: (sign, sign * exponent, sign * leading digits)."""
+def _bucket(v: Column, digits: int) -> Column:
+    """Order-preserving bucket of a number: (sign, sign * exponent, sign * the
+    first ``digits`` significant digits)."""
     x = v.cast("double")
     a = F.abs(x)
     e = F.floor(F.log10(a))
-    m = F.least(F.greatest(F.floor(a / F.pow(F.lit(10.0), e - 3)), F.lit(1000)), F.lit(9999))
+    lo, hi = 10 ** (digits - 1), 10**digits - 1
+    m = F.least(F.greatest(F.floor(a / F.pow(F.lit(10.0), e - (digits - 1))), F.lit(lo)), F.lit(hi))
     s = F.signum(x).cast("int")
-    return F.when(x == 0, F.struct(F.lit(0).alias("s"), F.lit(0).cast("bigint").alias("e"), F.lit(0).cast("bigint").alias("m"))).otherwise(
+    zero = F.struct(F.lit(0).alias("s"), F.lit(0).cast("bigint").alias("e"), F.lit(0).cast("bigint").alias("m"))
+    return F.when(x == 0, zero).otherwise(
         F.struct(s.alias("s"), (s * e).cast("bigint").alias("e"), (s * m).cast("bigint").alias("m"))
     )
 
 
+# Coarse buckets carry the global offsets; fine buckets split a coarse bucket so
+# no window ever holds more than one fine bucket's distinct values.
+COARSE_DIGITS = 4
+FINE_DIGITS = 8
+
+
 def value_ladder(df: DataFrame, value: str, descending: bool = True) -> DataFrame:
     """One row per distinct non-null ``value`` with cumulative counts and sums.
 
@@ -57,30 +69,48 @@ def value_ladder(df: DataFrame, value: str, descending: bool = True) -> DataFram
     ``n_before`` / ``sum_before`` over values strictly earlier in the order,
     ``n_through`` / ``sum_through`` including this value. Descending order puts
     the largest value first.
+
+    Offsets are accumulated in two bounded steps: over coarse buckets (four
+    significant digits) in one small broadcast table, then over the fine
+    buckets (eight digits) of each coarse bucket, in a window partitioned by
+    the coarse bucket. The last window, over distinct values, is partitioned by
+    the fine bucket.
     """
     vals = df.where(F.col(value).isNotNull()).groupBy(value).agg(
         F.count(F.lit(1)).alias("n"), F.sum(value).alias("total")
     )
-    vals = vals.withColumn("_b", _bucket(F.col(value)))
+    vals = vals.withColumn("_b", _bucket(F.col(value), COARSE_DIGITS)).withColumn(
+        "_c", _bucket(F.col(value), FINE_DIGITS)
+    )
     b_order = F.col("_b").desc() if descending else F.col("_b").asc()
+    c_order = F.col("_c").desc() if descending else F.col("_c").asc()
     v_order = F.col(value).desc() if descending else F.col(value).asc()
-    per_bucket = vals.groupBy("_b").agg(F.sum("n").alias("_bn"), F.sum("total").alias("_bs"))
-    # One row per bucket: at most 9,000 per decade of the value range (about
-    # 150,000 rows for amounts from 0.01 to 1e15), whatever the row count, so
-    # this window and the broadcast below have a size bound.
+    per_fine = vals.groupBy("_b", "_c").agg(F.sum("n").alias("_cn"), F.sum("total").alias("_cs"))
+    per_coarse = per_fine.groupBy("_b").agg(F.sum("_cn").alias("_bn"), F.sum("_cs").alias("_bs"))
+    # One row per coarse bucket: at most 9,000 per decade of the value range
+    # (about 150,000 rows for amounts from 0.01 to 1e15), whatever the row
+    # count, so this window and the broadcast below have a size bound.
     ahead = Window.orderBy(b_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
+    coarse = per_coarse.select(
         "_b",
         F.coalesce(F.sum("_bn").over(ahead), F.lit(0)).alias("_on"),
         F.coalesce(F.sum("_bs").over(ahead), F.lit(0)).alias("_os"),
     )
-    inner = Window.partitionBy("_b").orderBy(v_order).rowsBetween(Window.unboundedPreceding, -1)
-    out = vals.join(F.broadcast(offsets), "_b").select(
+    # At most 10,000 fine buckets share a coarse bucket.
+    within = Window.partitionBy("_b").orderBy(c_order).rowsBetween(Window.unboundedPreceding, -1)
+    fine = per_fine.join(F.broadcast(coarse), "_b").select(
+        "_b",
+        "_c",
+        (F.col("_on") + F.coalesce(F.sum("_cn").over(within), F.lit(0))).alias("_fn"),
+        (F.col("_os") + F.coalesce(F.sum("_cs").over(within), F.lit(0))).alias("_fs"),
+    )
+    inner = Window.partitionBy("_b", "_c").orderBy(v_order).rowsBetween(Window.unboundedPreceding, -1)
+    out = vals.join(fine, ["_b", "_c"]).select(
         value,
         "n",
         "total",
-        (F.col("_on") + F.coalesce(F.sum("n").over(inner), F.lit(0))).alias("n_before"),
-        (F.col("_os") + F.coalesce(F.sum("total").over(inner), F.lit(0))).alias("sum_before"),
+        (F.col("_fn") + F.coalesce(F.sum("n").over(inner), F.lit(0))).alias("n_before"),
+        (F.col("_fs") + F.coalesce(F.sum("total").over(inner), F.lit(0))).alias("sum_before"),
     )
     return out.withColumn("n_through", F.col("n_before") + F.col("n")).withColumn(
         "sum_through", F.col("sum_before") + F.col("total")

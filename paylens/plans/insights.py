@@ -264,3 +264,26 @@ def brand_share_by_state(wh: Warehouse) -> DataFrame:
     state_total = latest.groupBy("state").agg(F.sum("user_count").alias("state_users"))
     out = per.join(state_total, "state").withColumn("pct", pct(F.col("users"), F.col("state_users"), 2))
     return shape(out, "state string, brand string, users bigint, pct double")
+
+
+@query
+def district_growth_leaders(wh: Warehouse) -> DataFrame:
+    """The fastest-growing district of each state from the first to the last
+    year of map_transaction (districts with a positive first-year value)."""
+    y0, y1 = periods.first_last_year(wh.map_txn)
+    per = wh.map_txn.groupBy("state", "district").agg(
+        F.sum(F.when(F.col("year") == y0, F.col("txn_amount"))).alias("f"),
+        F.sum(F.when(F.col("year") == y1, F.col("txn_amount"))).alias("l"),
+    ).where(F.col("f") > 0)
+    per = per.withColumn("growth_pct", growth_pct(F.col("l"), F.col("f"), 1))
+    best = ranking.top_n_per_group(per, ["state"], 1, [F.desc_nulls_last("growth_pct"), F.asc("district")])
+    return shape(joined_states(wh, best), "state_display string, district string, growth_pct double")
+
+
+@query
+def pincode_persistence(wh: Warehouse, n: int = 20) -> DataFrame:
+    """The n pincodes that appear in the top-pincode lists in the most
+    quarters (any state), with that count."""
+    per = wh.top_pincodes.groupBy("pincode").agg(F.countDistinct("year", "quarter").alias("quarters"))
+    top = ranking.top_k(per, n, [F.desc("quarters"), F.asc("pincode")])
+    return shape(top, "pincode string, quarters bigint")

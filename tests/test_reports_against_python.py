@@ -219,3 +219,27 @@ def test_per_state_series_and_brand_mix(spark, case):
     want = {k: (u, pct(u, totals[k[0]], 2)) for k, u in users.items()}
     got = {(row.state, row.brand): (row.users, row.pct) for row in insights.brand_share_by_state(spark, wh).collect()}
     assert got == want
+
+
+def test_growth_leaders_and_persistent_pincodes(spark, case):
+    wh, facts, reg = case
+    mt = facts["map_transaction"]
+    y0, y1 = min(x[1] for x in mt), max(x[1] for x in mt)
+    first = sums([x for x in mt if x[1] == y0], lambda x: (x[0], x[3]), lambda x: x[5])
+    last = sums([x for x in mt if x[1] == y1], lambda x: (x[0], x[3]), lambda x: x[5])
+    best = {}
+    for (s, d), f in first.items():
+        if f <= 0:
+            continue
+        g = pct(last[(s, d)] - f, f, 1) if (s, d) in last else None
+        key = (g is None, -(g or 0), d)
+        if s not in best or key < best[s][0]:
+            best[s] = (key, d, g)
+    want = {(reg[s]["state_display"], d, g) for s, (_, d, g) in best.items() if s in reg}
+    assert set(tuple(r) for r in insights.district_growth_leaders(spark, wh).collect()) == want
+
+    quarters = defaultdict(set)
+    for x in facts["top_transaction_pincode"]:
+        quarters[x[3]].add((x[1], x[2]))
+    order = sorted(((p, len(q)) for p, q in quarters.items()), key=lambda pq: (-pq[1], pq[0]))[:20]
+    assert [tuple(r) for r in insights.pincode_persistence(spark, wh).collect()] == order

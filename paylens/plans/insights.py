@@ -287,3 +287,31 @@ def pincode_persistence(wh: Warehouse, n: int = 20) -> DataFrame:
     per = wh.top_pincodes.groupBy("pincode").agg(F.countDistinct("year", "quarter").alias("quarters"))
     top = ranking.top_k(per, n, [F.desc("quarters"), F.asc("pincode")])
     return shape(top, "pincode string, quarters bigint")
+
+
+@query
+def region_insurance_uptake(wh: Warehouse) -> DataFrame:
+    """Insurance uptake per region and year: premium and policies against the
+    registered users of that year (each state's users in its last present
+    quarter of the year, since users are a stock)."""
+    ins = state_totals(
+        wh.insurance, F.sum("premium_amount").alias("premium"), F.sum("policy_count").alias("policies"), keys=("year",)
+    )
+    users = wh.users.groupBy("state", "year").agg(
+        F.max_by("registered_users", "quarter").alias("users")
+    )
+    per = joined_states(wh, ins.join(users, ["state", "year"])).groupBy("region", "year").agg(
+        F.sum("premium").alias("premium"), F.sum("policies").alias("policies"), F.sum("users").alias("users")
+    )
+    out = per.select(
+        "region",
+        "year",
+        "premium",
+        "policies",
+        ratio(F.col("premium"), F.col("users")).alias("premium_per_user"),
+        F.round(ratio(F.col("policies") * 1000, F.col("users")), 2).alias("policies_per_1000_users"),
+    )
+    return shape(
+        out,
+        f"region string, year int, premium {AMT}, policies bigint, premium_per_user double, policies_per_1000_users double",
+    )

@@ -243,3 +243,27 @@ def test_growth_leaders_and_persistent_pincodes(spark, case):
         quarters[x[3]].add((x[1], x[2]))
     order = sorted(((p, len(q)) for p, q in quarters.items()), key=lambda pq: (-pq[1], pq[0]))[:20]
     assert [tuple(r) for r in insights.pincode_persistence(spark, wh).collect()] == order
+
+
+def test_region_insurance_uptake(spark, case):
+    wh, facts, reg = case
+    prem = sums(facts["agg_insurance"], lambda x: (x[0], x[1]), lambda x: x[4])
+    pol = sums(facts["agg_insurance"], lambda x: (x[0], x[1]), lambda x: Decimal(x[3]))
+    last = {}
+    for x in facts["agg_user"]:
+        k = (x[0], x[1])
+        if k not in last or x[2] > last[k][0]:
+            last[k] = (x[2], x[3])
+    agg = defaultdict(lambda: [Decimal(0), 0, 0])
+    for k in prem:
+        if k in last and k[0] in reg:
+            a = agg[(reg[k[0]]["region"], k[1])]
+            a[0] += prem[k]
+            a[1] += int(pol[k])
+            a[2] += last[k][1]
+    got = {(r.region, r.year): (r.premium, r.policies, r.premium_per_user) for r in insights.region_insurance_uptake(spark, wh).collect()}
+    want = {k: (p, n, float(p) / u if u else None) for k, (p, n, u) in agg.items()}
+    assert got.keys() == want.keys()
+    for k, (p, n, v) in want.items():
+        assert got[k][:2] == (p, n)
+        assert got[k][2] == pytest.approx(v)

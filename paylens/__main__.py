@@ -22,8 +22,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--require-pass", action="store_true", help="publish only when every rule passes")
     args = parser.parse_args(argv)
     spark = build_session()
-    jobs.ingest_warehouse(spark, args.raw_dir, args.warehouse_dir, require_pass=args.require_pass).show(truncate=False)
-    verdict = jobs.last_verdict(spark, args.warehouse_dir)
+    report, verdict = jobs.load_version(spark, args.raw_dir, args.warehouse_dir, require_pass=args.require_pass)
+    report.show(truncate=False)
     verdict.show(truncate=False)
     return 0 if verdict.first()["all_passed"] else 1
 

@@ -27,13 +27,14 @@ def json_measure(obj: Column, field: str) -> Column:
 
 
 def as_count(value: Column) -> Column:
-    """Whole-number measure (bigint); values that do not fit become null."""
-    return value.try_cast("bigint")
+    """Whole-number measure (bigint). A negative value becomes null before it could
+    round to zero, and so does one that does not fit."""
+    return F.when(value >= 0, value.try_cast("bigint"))
 
 
 def as_money(value: Column) -> Column:
-    """Rupee amount with two decimals, rounded half away from zero."""
-    return value.try_cast("decimal(20,2)")
+    """Rupee amount with two decimals, rounded half away from zero; null as in :func:`as_count`."""
+    return F.when(value >= 0, value.try_cast("decimal(20,2)"))
 
 
 def keep_clean(*measures: str) -> Column:
@@ -60,11 +61,6 @@ def growth_pct(cur: Column, prev: Column, places: int) -> Column:
     return pct(cur - prev, prev, places)
 
 
-def round_half_up(value: Column, places: int) -> Column:
-    """Round a double half away from zero and keep it a double."""
-    return F.round(value, places).cast("double")
-
-
 def safe_pct(num: Column, den: Column, places: int = 2) -> Column:
     """Percentage for display cards: like :func:`pct`, but 0.0 instead of null
     when the denominator is zero or missing."""

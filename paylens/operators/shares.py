@@ -7,20 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.numeric import pct
-
 
 def total(df: DataFrame, measure: str) -> Column:
     """Scalar subquery: the sum of ``measure`` over all of ``df``."""
     return df.agg(F.sum(measure)).scalar()
 
 
-def share_of_total(df: DataFrame, measure: str, denominator: Column, out: str, places: int = 2) -> DataFrame:
-    """Add ``out`` = 100 * measure / denominator, rounded; the denominator is
-    explicit because some reports divide by the total before a join and some after."""
-    return df.withColumn(out, pct(F.col(measure), denominator, places))
-
-
 def enrich(df: DataFrame, dim: DataFrame, on: str = "state") -> DataFrame:
     """Inner star join to a dimension: rows whose key is unknown drop out.
 

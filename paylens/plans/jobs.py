@@ -2,7 +2,7 @@
 
 Output folders are arguments. When one is omitted, the job writes under the
 session's shared checkpoint folder (``spark.checkpoint.dir``), which a cluster
-deployment must set; nothing is ever written to a machine-local temp folder.
+deployment must set. Only a single-machine session without one gets a temporary folder.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ def default_output(spark: SparkSession, name: str) -> str:
 # Independent writes of one load run as concurrent Spark jobs, so small tables
 # do not leave the cluster idle while they wait their turn.
 WRITE_CONCURRENCY = 4
+# Tasks, and so files, that the rows of one period are spread over at most.
+STATE_BUCKETS = 8
 
 
 def run_concurrently(
@@ -50,17 +52,16 @@ def stage_chosen_documents(spark: SparkSession, source_dir: str, out_dir: str) -
     the raw listings, and the write cuts the lineage of the parse."""
     paths = {listing: f"{out_dir}/_chosen/{listing}" for listing in documents.SECTIONS_BY_LISTING}
 
-    # Range-partitioned by period here, so every table built from these rows
-    # inherits contiguous period ranges and can be written by period without
-    # another shuffle.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Dealt out by period here, so every table built from these rows can be written
+    # by period without another shuffle. Buckets of states spread a busy
+    # period over several tasks; hashing needs no sampling pass over the documents.
+    bucket = F.pmod(F.hash("state"), F.lit(STATE_BUCKETS))
 
     def stage(listing: str) -> Callable[[], None]:
         def run() -> None:
             listing_df = documents.read_listing(spark, f"{source_dir.rstrip('/')}/{listing}.parquet")
             chosen = documents.choose_latest(spark, listing_df)
-            ranged = chosen.repartitionByRange(parts, "section", "year", "quarter", "state")
-            sinks.write_table(ranged, paths[listing])
+            sinks.write_table(chosen.repartition("section", "year", "quarter", bucket), paths[listing])
 
         return run
 
@@ -96,9 +97,9 @@ def build_tables(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str
     return paths
 
 
-def ingest_warehouse(
+def load_version(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, require_pass: bool = False
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Whole load: raw listings to the twelve tables, gated, then published.
 
     The tables are written to a new version folder, the quality gate runs on
@@ -106,7 +107,7 @@ def ingest_warehouse(
     published (as a whole, by one manifest row). With ``require_pass`` a failed
     gate leaves the previous version current. Re-running on the same input
     writes the same tables. Returns one row per table with its written row
-    count; :func:`last_verdict` gives the gate's verdict for the exit status.
+    count, and the gate's verdict on this version, published or not.
     """
     root = (warehouse_dir or default_output(spark, "warehouse")).rstrip("/")
     version = sinks.new_version()
@@ -114,10 +115,18 @@ def ingest_warehouse(
     paths = build_tables(spark, source_dir, vdir)
     wh = Warehouse.open(spark, vdir)
     sinks.write_table(gate(wh), f"{vdir}/_quality", partitions=1)
-    passed = bool(verdict(spark.read.parquet(f"{vdir}/_quality")).first()["all_passed"])
+    judged = verdict(spark.read.parquet(f"{vdir}/_quality"))
+    passed = bool(judged.first()["all_passed"])
     if passed or not require_pass:
         sinks.publish(spark, root, version, passed)
-    return shape(sinks.row_counts(spark, paths), REPORT_DDL)
+    return shape(sinks.row_counts(spark, paths), REPORT_DDL), judged
+
+
+def ingest_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, require_pass: bool = False
+) -> DataFrame:
+    """The report of :func:`load_version`: one row per table with its written row count."""
+    return load_version(spark, source_dir, warehouse_dir, require_pass)[0]
 
 
 def open_published(spark: SparkSession, warehouse_dir: str) -> Warehouse:
@@ -176,7 +185,7 @@ def warehouse_layout(spark: SparkSession, source_dir: str, out_dir: str | None =
     run_concurrently(spark, [layout(t) for t in FACTS])
     parts = []
     for t in FACTS:
-        back = spark.read.parquet(f"{root}/{t}")
+        back = spark.read.schema(schema_of(t)).parquet(f"{root}/{t}")
         parts.append(
             back.agg(F.countDistinct("year", "quarter").alias("partitions")).select(F.lit(t).alias("table_name"), "partitions")
         )

@@ -112,15 +112,16 @@ def report_mix(wh: Warehouse) -> DataFrame:
         F.lit(False).alias("is_top"),
     )
     cats = wh.txn.groupBy("category").agg(F.sum("txn_amount").alias("amt"), F.sum("txn_count").alias("cnt"))
+    # The marker is a column of its own, since the leading category may be the null one.
     top_cat = ranking.top_k(cats, 1, [F.desc("amt"), F.asc_nulls_last("category")]).select(
-        F.col("category").alias("_top")
+        F.col("category").alias("_top"), F.lit(True).alias("_leads")
     )
     categories = cats.join(top_cat, F.col("category").eqNullSafe(F.col("_top")), "left").select(
         F.lit("category").alias("kind"),
         F.col("category").alias("name"),
         pct(F.col("amt"), grand, 2).alias("share_pct"),
         ratio(F.col("amt"), F.col("cnt")).alias("avg_ticket"),
-        F.col("_top").isNotNull().alias("is_top"),
+        F.col("_leads").isNotNull().alias("is_top"),
     )
     return shape(regions.unionByName(categories), "kind string, name string, share_pct double, avg_ticket double, is_top boolean")
 

@@ -62,11 +62,13 @@ def vw_insurance_state(wh: Warehouse) -> DataFrame:
 def sp_top_states(wh: Warehouse, year: int | None = None, quarter: int | None = None, limit: int = 10) -> DataFrame:
     """Top states by value for one period and a limit.
 
-    The procedure is defined for one period; when ``year`` and
-    ``quarter`` are omitted the latest period of agg_transaction is used.
-    A period with no rows gives an empty result.
+    The procedure is defined for one period; when both ``year`` and
+    ``quarter`` are omitted the latest period of agg_transaction is used, and
+    one without the other is an error. A period with no rows gives an empty result.
     """
-    if year is None or quarter is None:
+    if (year is None) != (quarter is None):
+        raise ValueError("give both year and quarter, or neither")
+    if year is None:
         rows = periods.latest_period(wh.txn)
     else:
         rows = wh.txn.where((F.col("year") == year) & (F.col("quarter") == quarter))

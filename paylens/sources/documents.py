@@ -119,12 +119,6 @@ def locate(listing: DataFrame) -> DataFrame:
     )
 
 
-def _document(content: Column) -> Column:
-    """Parsed JSON root as a variant; null when the bytes are not UTF-8 JSON."""
-    text = content.cast("string")
-    return F.when(F.is_valid_utf8(text), F.from_json(text, "variant"))
-
-
 def _payload(doc: Column) -> Column:
     """The root's ``data`` member when it has one, else the root itself."""
     return F.coalesce(F.try_variant_get(doc, "$.data", "variant"), doc)
@@ -140,13 +134,24 @@ def _is_filled_object(v: Column) -> Column:
     return F.coalesce(F.size(F.try_variant_get(v, "$", "map<string,variant>")) > 0, F.lit(False))
 
 
+# Stands behind the text of a document while it is parsed. The parser stops after the
+# first complete value; only a text that is one value leaves this as the second element.
+_END = "end of document"
+
+
 def _with_document(df: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``_doc``, the parsed root, evaluated once per row.
+    """Add ``_doc``, the parsed JSON root as a variant; null when the bytes are not
+    exactly one JSON value in UTF-8.
 
     The parse sits in a one-element generator, so the optimizer cannot copy the
     expression into every filter or projection that reads the document.
     """
-    return df.select("*", F.explode(F.array(_document(F.col(content)))).alias("_doc"))
+    text = F.col(content).cast("string")
+    closed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    whole = F.when(F.is_valid_utf8(text), F.from_json(closed, "variant", {"allowSingleQuotes": "false"}))
+    one_value = (F.try_variant_get("_all", "$[1]", "string") == _END) & F.try_variant_get("_all", "$[2]", "variant").isNull()
+    root = F.when(one_value, F.try_variant_get("_all", "$[0]", "variant"))
+    return df.select("*", F.explode(F.array(whole)).alias("_all")).select("*", F.explode(F.array(root)).alias("_doc")).drop("_all")
 
 
 def parse(located: DataFrame, keep_payload: bool = True) -> DataFrame:
@@ -168,36 +173,16 @@ def parse(located: DataFrame, keep_payload: bool = True) -> DataFrame:
     return out
 
 
-def winners(parsed: DataFrame) -> DataFrame:
-    """Per file key, the physical row of the newest usable delivery.
-
-    Ties on modification_time go to the greatest path; exact copies of that
-    path resolve to one physical row. This is a plain aggregate over a few
-    small columns, so a key delivered thousands of times is combined map-side
-    before the shuffle and never lands in one task as a whole.
-    """
-    best = F.max(F.struct("modification_time", "path", "src_file", "src_row")).alias("w")
-    return (
-        parsed.where(F.col("status") == "ok")
-        .groupBy(*FILE_KEY)
-        .agg(best)
-        .select(*FILE_KEY, "w.path", "w.src_file", "w.src_row")
-    )
-
-
 def choose_latest(spark: SparkSession, listing: DataFrame) -> DataFrame:
-    """The delivery of every file key that feeds the warehouse, with its payload.
+    """The delivery of every file key that feeds the warehouse, with its payload:
+    the newest usable one, ties to the greatest path.
 
     Returns section, state, year, quarter, path, modification_time and payload.
-    Only the small row identities go through the aggregate; the raw documents
-    are joined back on their unique row identity (no hot key) and only the
-    winners are parsed a second time. The winners grow with the data, so there
-    is no broadcast hint: adaptive execution broadcasts them only when their
-    measured size is under the threshold and otherwise shuffles both sides.
+    Each document is read and parsed once. The aggregate keeps one delivery per
+    key in every task before the exchange, so superseded deliveries and
+    copies are not shuffled, however often a key was delivered.
     """
     enable_lenient_json(spark)
-    located = locate(listing)
-    chosen_ids = winners(parse(located, keep_payload=False))
-    docs = located.select(*FILE_KEY, "path", "src_file", "src_row", "modification_time", "content")
-    joined = docs.join(chosen_ids, on=[*FILE_KEY, "path", "src_file", "src_row"], how="inner")
-    return with_payload(joined).select(*FILE_KEY, "path", "modification_time", "payload")
+    usable = parse(locate(listing)).where(F.col("status") == "ok")
+    newest = F.max_by(F.struct("path", "modification_time", "payload"), F.struct("modification_time", "path"))
+    return usable.groupBy(*FILE_KEY).agg(newest.alias("_d")).select(*FILE_KEY, "_d.path", "_d.modification_time", "_d.payload")

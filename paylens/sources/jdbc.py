@@ -29,7 +29,7 @@ def read_jdbc(
     if partition_column is None:
         return reader.load()
     # The bounds come from one aggregate query run by the database itself.
-    quoted = '"' + partition_column.replace('"', '""') + '"'
+    quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(partition_column)
     bounds_sql = f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}"
     lo_hi = spark.read.format("jdbc").option("url", url).option("query", bounds_sql).load().first()
     if lo_hi is None or lo_hi[0] is None:

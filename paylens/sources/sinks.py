@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,9 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest published version under ``root``, or None."""
     try:
         manifest = spark.read.schema(MANIFEST_DDL).parquet(f"{root}/_manifest")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = manifest.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
@@ -75,23 +78,23 @@ def read_csv_snapshot(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def write_period_ordered(df: DataFrame, path: str) -> None:
-    """Write ``df``, already range-partitioned by period, partitioned by year and
-    quarter with rows ordered by state; each task holds a contiguous range of
-    periods, so it writes into only a few period folders."""
+    """Write ``df``, already dealt out by period, partitioned by year and quarter
+    with rows ordered by state; each task holds whole buckets of a few periods,
+    so it writes into only a few period folders."""
     df.sortWithinPartitions("year", "quarter", "state").write.mode("errorifexists").partitionBy(
         "year", "quarter"
     ).parquet(path)
 
 
-def write_by_period(df: DataFrame, path: str, files_hint: int | None = None) -> None:
+def write_by_period(df: DataFrame, path: str) -> None:
     """Write ``df`` partitioned by year and quarter, rows ordered by state.
 
     A range repartition on (year, quarter, state) spreads one busy period over
     many tasks instead of sending each period to a single task; within a task
-    the rows are sorted so each file is ordered by state.
+    the rows are sorted so each file is ordered by state. Adaptive execution
+    chooses the number of tasks from the measured size.
     """
-    n = files_hint or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, "year", "quarter", "state")
+    ranged = df.repartitionByRange("year", "quarter", "state")
     ranged.sortWithinPartitions("year", "quarter", "state").write.mode("errorifexists").partitionBy(
         "year", "quarter"
     ).parquet(path)

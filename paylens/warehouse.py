@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.plans import load
 from paylens.schemas import TABLES, conform, schema_of
-from paylens.sources import documents
+from paylens.session import checkpoint_dir
+from paylens.sources import documents, sinks
 
 
 class Warehouse:
@@ -28,23 +29,28 @@ class Warehouse:
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_listings(cls, spark: SparkSession, source_dir: str, persist: bool = True) -> Warehouse:
+    def from_listings(cls, spark: SparkSession, source_dir: str, persist: bool = False, stage: bool = False) -> Warehouse:
         """Derive every table from ``<source_dir>/<listing>.parquet`` on demand.
 
-        With ``persist`` each derived table is kept (memory, spilling to disk)
-        once first computed, so a query that reads a table in several passes,
-        and later queries over the same listings, parse the documents once.
-        A lost executor's blocks are recomputed from the listings.
-        :meth:`release` frees them.
+        Each query reads the listings as they are when it runs. With ``persist``
+        the derived tables are kept (memory, spilling to disk) once first
+        computed, so several queries parse the documents once, but files
+        that land later are not seen until :meth:`release` frees them. Only a
+        caller who also releases should ask for it. With ``stage`` the chosen
+        documents of each listing are written to the shared checkpoint folder once,
+        for a query that derives many tables from them.
         """
         root = source_dir.rstrip("/")
         chosen: dict[str, DataFrame] = {}
 
         def chosen_docs(listing: str) -> DataFrame:
             if listing not in chosen:
-                chosen[listing] = documents.choose_latest(
-                    spark, documents.read_listing(spark, f"{root}/{listing}.parquet")
-                )
+                docs = documents.choose_latest(spark, documents.read_listing(spark, f"{root}/{listing}.parquet"))
+                if stage:
+                    path = f"{checkpoint_dir(spark).rstrip('/')}/paylens/chosen/{sinks.new_version()}"
+                    sinks.write_table(docs, path)
+                    docs = spark.read.schema(docs.schema).parquet(path)
+                chosen[listing] = docs
             return chosen[listing]
 
         def derive(name: str) -> DataFrame:
@@ -139,17 +145,21 @@ class Warehouse:
         return self.table("dim_date")
 
 
-def as_warehouse(spark: SparkSession, source: str | Warehouse) -> Warehouse:
-    return source if isinstance(source, Warehouse) else Warehouse.from_listings(spark, source)
+def as_warehouse(spark: SparkSession, source: str | Warehouse, stage: bool = False) -> Warehouse:
+    return source if isinstance(source, Warehouse) else Warehouse.from_listings(spark, source, stage=stage)
 
 
-def query(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def query(fn: Callable[..., DataFrame], stage: bool = False) -> Callable[..., DataFrame]:
     """Turn ``fn(wh, **params)`` into ``fn(spark, source, **params)``, where
     ``source`` is a folder of raw listings or a :class:`Warehouse`."""
 
     @functools.wraps(fn)
     def run(spark: SparkSession, source: str | Warehouse, **params) -> DataFrame:
-        return fn(as_warehouse(spark, source), **params)
+        return fn(as_warehouse(spark, source, stage), **params)
 
     run.over = fn
     return run
+
+
+#: As :func:`query`, for queries that derive many tables from the same documents.
+staged_query = functools.partial(query, stage=True)

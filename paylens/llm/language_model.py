@@ -216,11 +216,29 @@ def learn_model(docs: DataFrame, max_bits: int = MAX_BITS) -> Model:
         return pd.DataFrame({"segment": [key[0]], "bits": [fill_segment(*merged(gram, np.frombuffer(b"".join(group["counts"]), np.uint32)), size)]})
 
     blocks = texts.mapInArrow(lambda b: in_batches(_gram_blocks(b, segments), schema), "segment long, gram binary, counts binary")
-    parts = dict(map(tuple, blocks.groupBy("segment").applyInPandas(filled, "segment long, bits binary").collect()))  # max_bits in all
-    bits = np.frombuffer(b"".join(bytes(parts.get(i, bytes(size // 8))) for i in range(segments)), np.uint8)
+    bits = np.zeros((segments, size // 8), np.uint8)
+    for r in blocks.groupBy("segment").applyInPandas(filled, "segment long, bits binary").collect():  # max_bits in all
+        bits[r.segment] = np.frombuffer(r.bits, np.uint8)
+    bits = bits.ravel()
     return Model(counts, int(total), int(distinct), int(n_texts), bits, segments)
 
 
+def common_counts(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """The counts of the most frequent words, at most so many.
+
+    Words are taken by whole eighths of a power of two of their count. A histogram of these
+    says where to stop, so no task has to gather the leading words of all others.
+    """
+    step = F.floor(F.log2("n") * 8)
+    taken = least = 0
+    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # at most 504 rows
+        taken += r["count"]
+        if taken > most:
+            least = r.step + 1
+            break
+    return {bytes(r.token): r.n for r in counts.where(step >= least).collect()}
+
+
 def score_texts(docs: DataFrame, model: Model, common_words: int = COMMON_WORDS) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) of every row, scores as log10 probabilities of the whole text.
 
@@ -228,8 +246,7 @@ def score_texts(docs: DataFrame, model: Model, common_words: int = COMMON_WORDS)
     word and of its pair with the word before. Null texts count as empty: one end.
     Rows that repeat a doc_id are scored each on its own. Only doc_id and text are read.
     """
-    common = {bytes(r.token): r.n for r in model.counts.orderBy(F.desc("n"), "token").limit(common_words).toLocalIterator()}
-    shared = docs.sparkSession.sparkContext.broadcast((common, model.bits))  # both of bounded size
+    shared = docs.sparkSession.sparkContext.broadcast((common_counts(model.counts, common_words), model.bits))  # both of bounded size
     segments, texts, size = model.segments, model.texts, model.total + model.distinct + 1
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,23 @@ def json_measure(obj: Column, field: str) -> Column:
     )
 
 
+def rejection(obj: Column, field: str, type_name: str) -> Column:
+    """Why ``obj.field`` is no measure of the given column type: ``null``, ``not a number``,
+    ``negative`` or ``too large``, judged before any rounding; null if it is one."""
+    raw = F.try_variant_get(obj, f"$.{field}", "variant")
+    text = F.try_variant_get(obj, f"$.{field}", "string")
+    exact, rough = text.try_cast(_WIDE), text.try_cast("double")
+    # Beyond the wide decimal, a finite double still tells a number from other text.
+    number = exact.isNotNull() | (rough.isNotNull() & ~F.isnan(rough) & (F.abs(rough) < float("inf")))
+    return (
+        F.when(raw.isNull(), F.lit(None).cast("string"))
+        .when(F.is_variant_null(raw), "null")
+        .when(~F.coalesce(number, F.lit(False)), "not a number")
+        .when(F.coalesce(exact < 0, rough < 0), "negative")
+        .when(exact.isNull() | exact.try_cast(type_name).isNull(), "too large")
+    )
+
+
 def as_count(value: Column) -> Column:
     """Whole-number measure (bigint). A negative value becomes null before it could
     round to zero, and so does one that does not fit."""

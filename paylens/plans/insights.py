@@ -315,3 +315,63 @@ def region_insurance_uptake(wh: Warehouse) -> DataFrame:
         out,
         f"region string, year int, premium {AMT}, policies bigint, premium_per_user double, policies_per_1000_users double",
     )
+
+
+def _calendar(df: DataFrame) -> DataFrame:
+    """Rows of real quarters; a stray quarter number can be the greatest but is no period."""
+    return df.where(F.col("quarter").between(1, 4))
+
+
+@query
+def latest_quarter_user_base(wh: Warehouse) -> DataFrame:
+    """Registered users of the latest quarter by state and by device brand.
+
+    Users are a stock, so quarters are never added up. Each table has its own latest quarter.
+    """
+    states = by_display(wh, periods.latest_period(_calendar(wh.users)), ["registered_users"]).select(
+        F.lit("state").alias("kind"), F.col("state_display").alias("name"), F.col("registered_users").alias("users")
+    )
+    brands = periods.latest_period(_calendar(wh.devices)).groupBy("brand").agg(F.sum("user_count").alias("users")).select(
+        F.lit("brand").alias("kind"), F.col("brand").alias("name"), "users"
+    )
+    out = states.withColumn("pct", pct(F.col("users"), total(states, "users"), 2)).unionByName(
+        brands.withColumn("pct", pct(F.col("users"), total(brands, "users"), 2))
+    )
+    return shape(out, "kind string, name string, users bigint, pct double")
+
+
+@query
+def state_growth_targets(wh: Warehouse) -> DataFrame:
+    """Each state's value in the last year against what national growth would have made of its first.
+
+    A state counts as below target only by more than rounding, so one that
+    grew exactly like the nation is not.
+    """
+    y0, y1 = periods.first_last_year(wh.txn)
+    in_year = lambda y: F.sum(F.when(F.col("year") == y, F.col("txn_amount")))
+    nation = wh.txn.agg(in_year(y0).alias("n0"), in_year(y1).alias("n1"), (F.max("year") - F.min("year")).alias("years"))
+    n0, n1, years = (nation.select(F.col(c).cast("double")).scalar() for c in ("n0", "n1", "years"))
+    per = joined_states(wh, state_totals(wh.txn, in_year(y0).alias("first_amount"), in_year(y1).alias("last_amount")))
+    first, last = F.col("first_amount").cast("double"), F.col("last_amount").cast("double")
+    out = per.withColumn("cagr_pct", 100 * (F.pow(F.try_divide(last, first), F.try_divide(F.lit(1.0), years)) - 1))
+    out = out.withColumn("target_amount", F.try_divide(first * n1, n0))
+    out = out.withColumn("below_target", last < F.col("target_amount") * (1 - 1e-12))
+    return shape(
+        out, f"state string, state_display string, first_amount {AMT}, last_amount {AMT}, cagr_pct double, target_amount double, below_target boolean"
+    )
+
+
+@query
+def district_insurance_gap(wh: Warehouse) -> DataFrame:
+    """Policies that each district's registered users lack to the national rate.
+
+    Users are those of the latest quarter, policies those of all time. A spelled-out
+    " District" at the end of a name is cut, as it would split a district in two.
+    """
+    named = lambda df: df.withColumn("district", F.regexp_replace("district", " District$", ""))
+    users = named(periods.latest_period(_calendar(wh.map_users))).groupBy("state", "district").agg(F.sum("registered_users").alias("users"))
+    policies = named(wh.map_ins).groupBy("state", "district").agg(F.sum("policy_count").alias("policies"))
+    both = users.join(policies, ["state", "district"], "left").withColumn("policies", F.coalesce("policies", F.lit(0)))
+    rate = both.agg(ratio(F.sum("policies"), F.sum("users"))).scalar()
+    out = both.withColumn("gap", F.col("users") * rate - F.col("policies"))
+    return shape(out, "state string, district string, users bigint, policies bigint, gap double")

@@ -6,35 +6,61 @@ declared schema. They are generators and projections only: no shuffle.
 
 Measure rules shared by all facts: a measure absent from its object is 0,
 JSON numbers and numeric text convert, and a row with a null, non-numeric,
-NaN or negative measure is dropped (zero is kept).
+NaN or negative measure, or one too large for its column, is dropped (zero is
+kept). :func:`rejected` lists the measures behind each dropped row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.numeric import as_count, as_money, json_measure, keep_clean
+from paylens.functions.numeric import as_count, as_money, json_measure, keep_clean, rejection
 from paylens.functions.text import clean_district
-from paylens.schemas import conform
+from paylens.schemas import conform, schema_of
+from paylens.sources.documents import LISTING_OF_SECTION
 
 _K = ["state", "year", "quarter"]
 
 
-def _section(docs: DataFrame, section: str) -> DataFrame:
-    return docs.where(F.col("section") == section).select(*_K, "payload")
-
-
-def _items(docs: DataFrame, section: str, member: str) -> DataFrame:
-    """One row per element of the payload's array ``member`` (null or absent: none)."""
-    arr = F.try_variant_get(F.col("payload"), f"$.{member}", "array<variant>")
-    return _section(docs, section).select(*_K, F.explode(arr).alias("item"))
+class Fact(NamedTuple):
+    """Where a table's rows lie in the documents of its section.
 
+    ``listed`` is the payload's member with one element per row: an array, or an
+    object whose keys are the names. Without it, the document is the only element.
+    ``holder`` is the path from an element to the object with the measures.
+    """
 
-def _first(arr_member: str) -> Column:
-    """First entry of the item's array ``arr_member``; an empty or absent list is an
-    empty entry (null object, so every measure reads as absent)."""
-    return F.try_variant_get(F.col("item"), f"$.{arr_member}[0]", "variant")
+    section: str
+    listed: str | None
+    holder: str
+    measures: dict[str, str]
+    name: tuple[str, str, str | None] | None = None
+    keyed: bool = False
+
+
+_MONEY = {"txn_count": "count", "txn_amount": "amount"}
+_POLICIES = {"policy_count": "count", "premium_amount": "amount"}
+_USERS = {"registered_users": "registeredUsers", "app_opens": "appOpens"}
+
+# name: the table's column, the element's field, and what an absent field gives.
+# Only the first entry of a list of instruments or metrics counts.
+FACT_SOURCES = {
+    "agg_transaction": Fact("aggregated/transaction", "transactionData", "$.paymentInstruments[0]", _MONEY, ("category", "name", None)),
+    "agg_user": Fact("aggregated/user", None, "$.aggregated", _USERS),
+    "agg_user_device": Fact("aggregated/user", "usersByDevice", "$", {"user_count": "count"}, ("brand", "brand", None)),
+    "agg_insurance": Fact("aggregated/insurance", "transactionData", "$.paymentInstruments[0]", _POLICIES),
+    "map_transaction": Fact("map/transaction/hover", "hoverDataList", "$.metric[0]", _MONEY, ("district", "name", "")),
+    "map_user": Fact("map/user/hover", "hoverData", "$", _USERS, ("district", "name", ""), keyed=True),
+    "map_insurance": Fact("map/insurance/hover", "hoverDataList", "$.metric[0]", _POLICIES, ("district", "name", "")),
+    "top_transaction_district": Fact("top/transaction", "districts", "$.metric", _MONEY, ("district", "entityName", "")),
+    "top_transaction_pincode": Fact("top/transaction", "pincodes", "$.metric", _MONEY, ("pincode", "entityName", "")),
+    "top_user_pincode": Fact("top/user", "pincodes", "$", {"registered_users": "registeredUsers"}, ("pincode", "name", "")),
+}
 
 
 def _text(obj: Column, field: str, absent: str | None) -> Column:
@@ -45,127 +71,45 @@ def _text(obj: Column, field: str, absent: str | None) -> Column:
     return F.when(raw.isNull(), F.lit(absent)).otherwise(value)
 
 
-def _counts_and_money(obj: Column, count_col: str, money_col: str) -> list[Column]:
-    return [
-        as_count(json_measure(obj, "count")).alias(count_col),
-        as_money(json_measure(obj, "amount")).alias(money_col),
-    ]
-
-
-def agg_transaction(docs: DataFrame) -> DataFrame:
-    """One row per transactionData element: category = its name (null if absent);
-    count and amount from the first paymentInstruments entry only."""
-    inst = _first("paymentInstruments")
-    rows = _items(docs, "aggregated/transaction", "transactionData").select(
-        *_K, _text(F.col("item"), "name", None).alias("category"), *_counts_and_money(inst, "txn_count", "txn_amount")
-    )
-    return conform(rows.where(keep_clean("txn_count", "txn_amount")), "agg_transaction")
-
-
-def agg_insurance(docs: DataFrame) -> DataFrame:
-    """As agg_transaction for aggregated/insurance; the item name is dropped."""
-    inst = _first("paymentInstruments")
-    rows = _items(docs, "aggregated/insurance", "transactionData").select(
-        *_K, *_counts_and_money(inst, "policy_count", "premium_amount")
-    )
-    return conform(rows.where(keep_clean("policy_count", "premium_amount")), "agg_insurance")
-
-
-def agg_user(docs: DataFrame) -> DataFrame:
-    """One row per aggregated/user file from its ``aggregated`` object (absent: zeros)."""
-    agg = F.try_variant_get(F.col("payload"), "$.aggregated", "variant")
-    rows = _section(docs, "aggregated/user").select(
-        *_K,
-        as_count(json_measure(agg, "registeredUsers")).alias("registered_users"),
-        as_count(json_measure(agg, "appOpens")).alias("app_opens"),
-    )
-    return conform(rows.where(keep_clean("registered_users", "app_opens")), "agg_user")
-
-
-def agg_user_device(docs: DataFrame) -> DataFrame:
-    """One row per usersByDevice element. ``percentage`` is the fraction given
-    (0 if absent), rounded to four places and not cleaned further."""
-    item = F.col("item")
-    share_raw = F.try_variant_get(item, "$.percentage", "variant")
-    share = F.when(share_raw.isNull(), F.lit(0)).otherwise(
-        F.try_variant_get(item, "$.percentage", "string").try_cast("decimal(38,10)")
-    )
-    rows = _items(docs, "aggregated/user", "usersByDevice").select(
-        *_K,
-        _text(item, "brand", None).alias("brand"),
-        as_count(json_measure(item, "count")).alias("user_count"),
-        share.try_cast("decimal(8,4)").alias("percentage"),
-    )
-    return conform(rows.where(keep_clean("user_count")), "agg_user_device")
-
-
-def _district_metric(docs: DataFrame, section: str, count_col: str, money_col: str, table: str) -> DataFrame:
-    metric = _first("metric")
-    rows = _items(docs, section, "hoverDataList").select(
-        *_K,
-        clean_district(_text(F.col("item"), "name", "")).alias("district"),
-        *_counts_and_money(metric, count_col, money_col),
-    )
-    return conform(rows.where(keep_clean(count_col, money_col)), table)
-
-
-def map_transaction(docs: DataFrame) -> DataFrame:
-    """One row per hoverDataList element, first metric entry, cleaned district."""
-    return _district_metric(docs, "map/transaction/hover", "txn_count", "txn_amount", "map_transaction")
-
-
-def map_insurance(docs: DataFrame) -> DataFrame:
-    """One row per hoverDataList element of map/insurance/hover."""
-    return _district_metric(docs, "map/insurance/hover", "policy_count", "premium_amount", "map_insurance")
-
-
-def map_user(docs: DataFrame) -> DataFrame:
-    """One row per member of the hoverData object, keyed by district name."""
-    members = F.try_variant_get(F.col("payload"), "$.hoverData", "map<string,variant>")
-    rows = (
-        _section(docs, "map/user/hover")
-        .select(*_K, F.explode(members).alias("name", "vals"))
-        .select(
-            *_K,
-            clean_district(F.col("name")).alias("district"),
-            as_count(json_measure(F.col("vals"), "registeredUsers")).alias("registered_users"),
-            as_count(json_measure(F.col("vals"), "appOpens")).alias("app_opens"),
-        )
-    )
-    return conform(rows.where(keep_clean("registered_users", "app_opens")), "map_user")
-
-
-def top_transaction_district(docs: DataFrame) -> DataFrame:
-    """District list of top/transaction files; ``metric`` is an object here."""
-    metric = F.try_variant_get(F.col("item"), "$.metric", "variant")
-    rows = _items(docs, "top/transaction", "districts").select(
-        *_K,
-        clean_district(_text(F.col("item"), "entityName", "")).alias("district"),
-        *_counts_and_money(metric, "txn_count", "txn_amount"),
-    )
-    return conform(rows.where(keep_clean("txn_count", "txn_amount")), "top_transaction_district")
-
-
-def top_transaction_pincode(docs: DataFrame) -> DataFrame:
-    """Pincode list of top/transaction files; a numeric pincode keeps its digits."""
-    metric = F.try_variant_get(F.col("item"), "$.metric", "variant")
-    rows = _items(docs, "top/transaction", "pincodes").select(
-        *_K,
-        _text(F.col("item"), "entityName", "").alias("pincode"),
-        *_counts_and_money(metric, "txn_count", "txn_amount"),
-    )
-    return conform(rows.where(keep_clean("txn_count", "txn_amount")), "top_transaction_pincode")
-
-
-def top_user_pincode(docs: DataFrame) -> DataFrame:
-    """Pincode list of top/user files; their district lists are ignored."""
-    item = F.col("item")
-    rows = _items(docs, "top/user", "pincodes").select(
-        *_K,
-        _text(item, "name", "").alias("pincode"),
-        as_count(json_measure(item, "registeredUsers")).alias("registered_users"),
-    )
-    return conform(rows.where(keep_clean("registered_users")), "top_user_pincode")
+def _elements(docs: DataFrame, fact: Fact) -> DataFrame:
+    """One row per element: the file key, ``name`` (null without one), ``item`` and ``held``,
+    the object with the measures. A null or absent list has no elements."""
+    docs = docs.where(F.col("section") == fact.section)
+    if fact.listed is None:
+        rows = docs.select(*_K, F.lit(None).cast("string").alias("name"), F.col("payload").alias("item"))
+    elif fact.keyed:
+        rows = docs.select(*_K, F.explode(F.try_variant_get("payload", f"$.{fact.listed}", "map<string,variant>")).alias("name", "item"))
+    else:
+        rows = docs.select(*_K, F.explode(F.try_variant_get("payload", f"$.{fact.listed}", "array<variant>")).alias("item"))
+        rows = rows.withColumn("name", _text(F.col("item"), *fact.name[1:]) if fact.name else F.lit(None).cast("string"))
+    if fact.name and fact.name[0] == "district":
+        rows = rows.withColumn("name", clean_district(F.col("name")))
+    return rows.withColumn("held", F.try_variant_get("item", fact.holder, "variant"))
+
+
+def build_fact(docs: DataFrame, table: str) -> DataFrame:
+    """The rows of a fact table, in its declared schema."""
+    fact, types = FACT_SOURCES[table], {f.name: f.dataType.typeName() for f in schema_of(table)}
+    measures = [(as_count if types[c] == "long" else as_money)(json_measure(F.col("held"), field)).alias(c) for c, field in fact.measures.items()]
+    names = [F.col("name").alias(fact.name[0])] if fact.name else []
+    if table == "agg_user_device":
+        # The fraction as given (0 if absent), rounded to four places and not cleaned further.
+        absent = F.try_variant_get("item", "$.percentage", "variant").isNull()
+        given = F.try_variant_get("item", "$.percentage", "string").try_cast("decimal(38,10)")
+        names.append(F.when(absent, F.lit(0)).otherwise(given).try_cast("decimal(8,4)").alias("percentage"))
+    return conform(_elements(docs, fact).select(*_K, *names, *measures).where(keep_clean(*fact.measures)), table)
+
+
+def rejected(docs: DataFrame, table: str) -> DataFrame:
+    """(table_name, state, year, quarter, item, measure, reason, raw_value): every measure
+    that keeps an element out of the table."""
+    fact, types = FACT_SOURCES[table], {f.name: f.dataType.simpleString() for f in schema_of(table)}
+    found = F.array(*(
+        F.struct(F.lit(c).alias("measure"), rejection(F.col("held"), field, types[c]).alias("reason"), F.try_variant_get("held", f"$.{field}", "string").alias("raw_value"))
+        for c, field in fact.measures.items()
+    ))
+    rows = _elements(docs, fact).select(F.lit(table).alias("table_name"), *_K, F.col("name").alias("item"), F.explode(found).alias("bad"))
+    return rows.where("bad.reason IS NOT NULL").select("table_name", *_K, "item", "bad.*")
 
 
 def dim_state(registry: DataFrame) -> DataFrame:
@@ -201,43 +145,10 @@ def dim_date(agg_transaction_rows: DataFrame) -> DataFrame:
     return conform(out, "dim_date")
 
 
-FACT_BUILDERS = {
-    "agg_transaction": agg_transaction,
-    "agg_user": agg_user,
-    "agg_user_device": agg_user_device,
-    "agg_insurance": agg_insurance,
-    "map_transaction": map_transaction,
-    "map_user": map_user,
-    "map_insurance": map_insurance,
-    "top_transaction_district": top_transaction_district,
-    "top_transaction_pincode": top_transaction_pincode,
-    "top_user_pincode": top_user_pincode,
-}
+FACT_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {table: partial(build_fact, table=table) for table in FACT_SOURCES}
 
 # The listing that carries each fact's section.
-FACT_LISTING = {
-    "agg_transaction": "aggregated_documents",
-    "agg_user": "aggregated_documents",
-    "agg_user_device": "aggregated_documents",
-    "agg_insurance": "aggregated_documents",
-    "map_transaction": "map_documents",
-    "map_user": "map_documents",
-    "map_insurance": "map_documents",
-    "top_transaction_district": "top_documents",
-    "top_transaction_pincode": "top_documents",
-    "top_user_pincode": "top_documents",
-}
+FACT_LISTING = {table: LISTING_OF_SECTION[fact.section] for table, fact in FACT_SOURCES.items()}
 
 # The section whose documents feed each fact.
-FACT_SECTION = {
-    "agg_transaction": "aggregated/transaction",
-    "agg_user": "aggregated/user",
-    "agg_user_device": "aggregated/user",
-    "agg_insurance": "aggregated/insurance",
-    "map_transaction": "map/transaction/hover",
-    "map_user": "map/user/hover",
-    "map_insurance": "map/insurance/hover",
-    "top_transaction_district": "top/transaction",
-    "top_transaction_pincode": "top/transaction",
-    "top_user_pincode": "top/user",
-}
+FACT_SECTION = {table: fact.section for table, fact in FACT_SOURCES.items()}

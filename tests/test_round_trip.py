@@ -33,5 +33,5 @@ def test_transactions_round_trip_through_json(spark, data_dir):
         F.lit("generated").alias("src_file"),
         F.monotonically_increasing_id().alias("src_row"),
     )
-    again = load.agg_transaction(documents.choose_latest(spark, listing))
+    again = load.build_fact(documents.choose_latest(spark, listing), "agg_transaction")
     assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in facts.collect())

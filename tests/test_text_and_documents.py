@@ -85,7 +85,7 @@ def test_latest_delivery_and_measure_rules(spark):
         (f"{PREFIX}-3/{section}/country/india/state/s/2021/2.json", 3, broken_newer),
     ]
     docs = documents.choose_latest(spark, _listing(spark, rows))
-    got = sorted((r.category or "", r.txn_count, str(r.txn_amount)) for r in load.agg_transaction(docs).collect())
+    got = sorted((r.category or "", r.txn_count, str(r.txn_amount)) for r in load.build_fact(docs, "agg_transaction").collect())
     assert got == [
         ("", 0, "2.00"),
         ("A", 5, "10.01"),
@@ -106,7 +106,7 @@ def test_read_tree_from_files(spark, scratch):
             fh.write(body)
         os.utime(f"{folder}.json", (1_700_000_000 if stamp.startswith("202401") else 1_800_000_000,) * 2)
     docs = documents.choose_latest(spark, documents.read_tree(spark, f"{scratch}/landing"))
-    rows = [(r.state, r.year, r.quarter, r.category, r.txn_count, str(r.txn_amount)) for r in load.agg_transaction(docs).collect()]
+    rows = [(r.state, r.year, r.quarter, r.category, r.txn_count, str(r.txn_amount)) for r in load.build_fact(docs, "agg_transaction").collect()]
     assert rows == [("s", 2023, 4, "X", 2, "2.50")]
 
 

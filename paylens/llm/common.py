@@ -55,6 +55,16 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
+def sampled(df: DataFrame, key: str, about: int, seed: int) -> DataFrame:
+    """About so many rows of ``df``, or all if there are no more, chosen by a hash of ``key``.
+
+    Each row is judged on its own, so no task gathers candidates from the others.
+    """
+    share = about / max(about, df.count())
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) * F.lit(2.0**-53)
+    return df.where(drawn < share)
+
+
 def without(docs: DataFrame, dropped: DataFrame, column: str = ID) -> DataFrame:
     """``docs`` without the rows whose id is in ``dropped``; rows with a null id stay."""
     return docs.join(dropped.select(column).distinct(), column, "left_anti").select(*docs.columns)

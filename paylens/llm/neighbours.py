@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.llm.common import read_table, staged
+from paylens.llm.common import read_table, sampled, staged
 
 TREES = 4
-#: Vectors to grow trees on, at most; chosen by hash.
+#: Vectors to grow trees on, about, where there are more; chosen by hash.
 SAMPLE = 16_384
 #: Vectors of the sample in a leaf, at most.
 LEAF = 96
@@ -109,7 +109,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
     lengths = {r.n: r["count"] for r in rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()}
     width, total = next(iter(lengths.items()), (1, 0))
     rows, asked = rows.where(F.size("v") == width), asked.where(F.size("v") == width)
-    grown_on = np.array([r.v for r in rows.orderBy(F.xxhash64(F.lit(SEED), "vec_id"), "vec_id").limit(sample).select("v").collect()]).reshape(-1, width)
+    grown_on = np.array([r.v for r in sampled(rows, "vec_id", sample, SEED).orderBy("vec_id", "v").select("v").collect()]).reshape(-1, width)
     rng = np.random.default_rng(SEED)
     forest = [grow(grown_on, rng) for _ in range(trees)]
     shared = rows.sparkSession.sparkContext.broadcast([tuple(t) for t in forest])  # bounded by the sample

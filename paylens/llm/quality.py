@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.common import ID, TEXT, read_table, text_bytes
+from paylens.llm.common import ID, TEXT, read_table, sampled, text_bytes
 
-#: Labelled documents to learn from, at most; chosen by hash.
+#: Labelled documents to learn from, about, where there are more; chosen by hash.
 MAX_EXAMPLES = 20_000
 MAX_PAIRS = 200_000
 #: Score at the pass mark.
@@ -87,9 +87,9 @@ def _measured(docs: DataFrame) -> Column:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
-    """Fit the model to documents with a 0/1 label ``quality``: at most ``max_examples``, chosen by a hash of their id."""
+    """Fit the model to documents with a 0/1 label ``quality``: about ``max_examples`` at most, chosen by a hash of their id."""
     marked = labels.where(F.col("quality").isin(0, 1) & F.col(ID).isNotNull()).select(ID, F.col("quality").cast("int").alias("good")).distinct()
-    marked = marked.orderBy(F.xxhash64(F.lit(SEED), ID), "good").limit(max_examples)
+    marked = F.broadcast(sampled(marked, ID, max_examples, SEED))  # ids only, and of bounded number
     rows = docs.select(ID, TEXT).join(marked, ID).select("good", _measured(docs).alias("x")).toPandas()
     return fit_pairs(np.array(rows["x"].tolist(), float).reshape(len(rows), len(measures(b""))), rows["good"].to_numpy() == 1)
 

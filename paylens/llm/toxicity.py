@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.common import ID, TEXT, in_batches, read_table, staged, text_bytes, without
+from paylens.llm.common import ID, TEXT, in_batches, read_table, sampled, staged, text_bytes, without
 
-#: Labelled documents to learn from, at most; chosen by hash.
+#: Labelled documents to learn from, about, where there are more; chosen by hash.
 MAX_EXAMPLES = 20_000
 #: Features to learn weights for: those that tell toxic from clean documents best.
 MAX_FEATURES = 4000
@@ -115,12 +115,12 @@ def learn_severity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     """Fit the model to documents with a 0/1 label ``toxic``.
 
     Clean documents have grade 0. Toxic ones are graded 1 to 3 by how much of the text is made of
-    language that toxic documents have and clean ones lack, in equal thirds. At
-    most ``max_examples`` labelled documents are read, chosen by a hash of their id; rows
+    language that toxic documents have and clean ones lack, in equal thirds. About
+    ``max_examples`` labelled documents are read at most, chosen by a hash of their id; rows
     without a label or id teach nothing. Without any toxic example, all severities are 0.
     """
     marked = labels.where(F.col("toxic").isin(0, 1) & F.col(ID).isNotNull()).select(ID, F.col("toxic").cast("int").alias("toxic")).distinct()
-    marked = marked.orderBy(F.xxhash64(F.lit(SEED), ID), "toxic").limit(max_examples)
+    marked = F.broadcast(sampled(marked, ID, max_examples, SEED))  # ids only, and of bounded number
     examples = staged(docs.select(ID, text_bytes().alias("content")).join(marked, ID).select("toxic", "content"))
     n = dict(examples.groupBy("toxic").count().collect())
     if not n.get(1) or not n.get(0):

@@ -12,7 +12,9 @@ from paylens.warehouse import Warehouse
 @pytest.fixture(scope="module", params=["sf0.001", "odd", "sf0.01"])
 def pair(request, spark, data_dir):
     source = f"{data_dir}/{request.param}"
-    return Warehouse.from_listings(spark, source), brute.tables(source)
+    wh = Warehouse.from_listings(spark, source, persist=True)
+    yield wh, brute.tables(source)
+    wh.release()
 
 
 @pytest.mark.parametrize("fact", FACTS)

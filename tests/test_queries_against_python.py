@@ -32,7 +32,9 @@ def case(request, spark, data_dir):
     source = f"{data_dir}/{request.param}"
     facts = brute.tables(source)
     registry = {row["state"]: row for row in pq.read_table(f"{source}/state_registry.parquet").to_pylist()}
-    return Warehouse.from_listings(spark, source), facts, registry
+    wh = Warehouse.from_listings(spark, source, persist=True)
+    yield wh, facts, registry
+    wh.release()
 
 
 def sums(rows, key, val):

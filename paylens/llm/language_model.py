@@ -217,7 +217,7 @@ def learn_model(docs: DataFrame, max_bits: int = MAX_BITS) -> Model:
 
     blocks = texts.mapInArrow(lambda b: in_batches(_gram_blocks(b, segments), schema), "segment long, gram binary, counts binary")
     bits = np.zeros((segments, size // 8), np.uint8)
-    for r in blocks.groupBy("segment").applyInPandas(filled, "segment long, bits binary").collect():  # max_bits in all
+    for r in staged(blocks.groupBy("segment").applyInPandas(filled, "segment long, bits binary")).toLocalIterator():  # max_bits in all
         bits[r.segment] = np.frombuffer(r.bits, np.uint8)
     bits = bits.ravel()
     return Model(counts, int(total), int(distinct), int(n_texts), bits, segments)
@@ -236,7 +236,8 @@ def common_counts(counts: DataFrame, most: int) -> dict[bytes, int]:
         if taken > most:
             least = r.step + 1
             break
-    return {bytes(r.token): r.n for r in counts.where(step >= least).collect()}
+    taken = counts.where(step >= least).toArrow()
+    return dict(zip(taken["token"].to_pylist(), taken["n"].to_pylist(), strict=True))
 
 
 def score_texts(docs: DataFrame, model: Model, common_words: int = COMMON_WORDS) -> DataFrame:

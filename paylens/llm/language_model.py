@@ -12,7 +12,9 @@ looked up in a table of fixed size, all others in a join with the counts of the
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +45,8 @@ END = b"\n"
 
 ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 START = np.uint64(1)
+#: The bits of a byte in the order of numpy's packbits.
+LEFT_BIT = np.array([128, 64, 32, 16, 8, 4, 2, 1], np.uint8)
 
 
 class Chunk(NamedTuple):
@@ -62,7 +66,9 @@ class Chunk(NamedTuple):
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
     """Tokens of (id, text) rows: lower-cased words between ASCII white space, then one end."""
-    ids, lengths, tokens, words, size = [], [], [], {}, 0
+    # A new word gets the next number.
+    fresh = lambda: ([], [], [], defaultdict(count().__next__), 0)
+    ids, lengths, tokens, words, size = fresh()
 
     def done() -> Chunk:
         return Chunk(ids, np.array(lengths, np.int64), np.concatenate(tokens), list(words))
@@ -73,11 +79,11 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
             said.append(END)
             ids.append(ident)
             lengths.append(len(said))
-            tokens.append(np.fromiter((words.setdefault(w, len(words)) for w in said), np.int32, len(said)))
+            tokens.append(np.fromiter(map(words.__getitem__, said), np.int32, len(said)))
             size += len(said)
             if size >= CHUNK:
                 yield done()
-                ids, lengths, tokens, words, size = [], [], [], {}, 0
+                ids, lengths, tokens, words, size = fresh()
     if ids:
         yield done()
 
@@ -108,12 +114,10 @@ def count_of(level: np.ndarray) -> np.ndarray:
     return np.where(level > 0, (3 * 2.0 ** (level - 1) - 1) / 2, 0.0)
 
 
-def places(gram: np.ndarray, level: int | np.ndarray, bits: int) -> Iterator[np.ndarray]:
-    """Where the probes of (n-gram, level) fall in its segment of so many bits."""
-    x = mixed(gram + np.asarray(level, np.uint64) * ODD)
-    step = mixed(x) | np.uint64(1)
-    for k in range(PROBES):
-        yield (x + np.uint64(k) * step) % np.uint64(bits)
+def places(gram: np.ndarray, level: int, bits: int, probe: int) -> np.ndarray:
+    """Where a probe of (n-gram, level) falls in its segment of so many bits, under 2**32."""
+    x = mixed(gram + np.uint64((level * PROBES + probe) * int(ODD) % 2**64))
+    return ((x >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
 
 
 def fill_segment(gram: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
@@ -124,8 +128,8 @@ def fill_segment(gram: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
     least = int(np.argmax(room[1:])) + 1 if room[1:].any() else len(room)
     filled = np.zeros(bits, bool)
     for q in range(1, len(room)):
-        for place in places(gram[level >= max(q, least)], q, bits):
-            filled[place] = True
+        for probe in range(PROBES):
+            filled[places(gram[level >= max(q, least)], q, bits, probe)] = True
     return np.packbits(filled).tobytes()
 
 
@@ -139,11 +143,9 @@ def read_levels(bits: np.ndarray, segments: int, gram: np.ndarray) -> np.ndarray
     base = segment_of(gram, segments) * size
     found, ahead, level = np.zeros(len(gram), np.int64), np.arange(len(gram)), 1
     while len(ahead) and level < 64:
-        there = np.ones(len(ahead), bool)
-        for place in places(gram[ahead], level, size):
-            at = base[ahead] + place.astype(np.int64)
-            there &= (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
-        ahead = ahead[there]
+        for probe in range(PROBES):  # what misses a bit is not looked up further
+            at = base[ahead] + places(gram[ahead], level, size, probe)
+            ahead = ahead[bits[at >> 3] & LEFT_BIT[at & 7] != 0]
         found[ahead] = level
         level += 1
     return found

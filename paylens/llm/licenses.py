@@ -9,7 +9,6 @@ to the regex library, which verifies the number of edits and gives the exact spa
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -48,8 +47,7 @@ SPAN = pa.struct([("label", pa.string()), ("phrase", pa.string()), ("first_word"
 FOUND = pa.schema([(ID, pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(SPAN))])
 
 
-@cache
-def _search(notice: Notice) -> tuple[list[tuple[int, bytes]], regex.Pattern]:
+def search_for(notice: Notice) -> tuple[list[tuple[int, bytes]], regex.Pattern]:
     """The pieces with their places in the phrase, and the pattern that verifies."""
     phrase = f" {notice.phrase} ".encode() if not notice.edits else notice.phrase.encode()
     n = notice.edits + 1
@@ -58,13 +56,13 @@ def _search(notice: Notice) -> tuple[list[tuple[int, bytes]], regex.Pattern]:
     return [(a, phrase[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], regex.compile(bounded)
 
 
-def places(text: bytes, notice: Notice) -> Iterator[tuple[int, int, int]]:
+def places(text: bytes, notice: Notice, search: tuple[list[tuple[int, bytes]], regex.Pattern]) -> Iterator[tuple[int, int, int]]:
     """(start, end, edits) of a notice in words that single spaces divide, one before and one after the text.
 
     Exact phrases are found wherever they stand; of spans with errors that
     overlap, the first stays.
     """
-    pieces, pattern = _search(notice)
+    pieces, pattern = search
     length = len(notice.phrase)
     if not notice.edits:
         at = text.find(pieces[0][1])
@@ -89,14 +87,15 @@ def places(text: bytes, notice: Notice) -> Iterator[tuple[int, int, int]]:
             done = match.end()
 
 
-def scan(text: bytes, notices: Sequence[Notice]) -> tuple[int, list[dict]]:
-    """The number of words of a text and the notices in it, in order."""
+def scan(text: bytes, notices: Sequence[Notice], searches: Sequence[tuple] | None = None) -> tuple[int, list[dict]]:
+    """The number of words of a text and the notices in it, in order. ``searches``: those for the notices, if made before."""
+    searches = searches or [search_for(n) for n in notices]
     words = text.lower().translate(WORD_BYTES).split()
     plain = b" " + b" ".join(words) + b" "
     spans = []
-    for notice in notices:
+    for notice, search in zip(notices, searches, strict=True):
         word = at = 0
-        for start, end, edits in places(plain, notice):
+        for start, end, edits in places(plain, notice, search):
             word, at = word + plain.count(b" ", at, start), start
             found = plain[start:end]
             spans.append({"label": notice.label, "phrase": notice.phrase, "first_word": word - 1, "last_word": word - 1 + found.strip().count(b" "), "edits": edits, "found": found.decode(errors="replace")})
@@ -112,9 +111,10 @@ def find_licenses(docs: DataFrame, notices: Sequence[Notice] = NAMES + NOTICES)
     """
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        searches = [search_for(n) for n in notices]
         for batch in batches:
             for ident, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                yield ident, *scan(text.as_py(), notices)
+                yield ident, *scan(text.as_py(), notices, searches)
 
     span = "struct<label string, phrase string, first_word long, last_word long, edits int, found string>"
     return docs.select(F.col(ID).cast("long"), text_bytes()).mapInArrow(lambda b: in_batches(rows(b), FOUND), f"{ID} long, n_words long, spans array<{span}>")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from paylens.plans import jobs
+from paylens.plans import jobs, tree
 from paylens.session import build_session
 
 
@@ -20,9 +20,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("raw_dir")
     run.add_argument("warehouse_dir")
     run.add_argument("--require-pass", action="store_true", help="publish only when every rule passes")
+    run.add_argument("--tree", action="store_true", help="raw_dir is a folder tree of *.json files with a state_registry.parquet")
     args = parser.parse_args(argv)
     spark = build_session()
-    report, verdict = jobs.load_version(spark, args.raw_dir, args.warehouse_dir, require_pass=args.require_pass)
+    source = tree.source_from_tree(spark, args.raw_dir, f"{args.raw_dir}/state_registry.parquet") if args.tree else args.raw_dir
+    report, verdict = jobs.load_version(spark, source, args.warehouse_dir, require_pass=args.require_pass)
     report.show(truncate=False)
     verdict.show(truncate=False)
     return 0 if verdict.first()["all_passed"] else 1

@@ -2,11 +2,14 @@
 
 import os
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from paylens.functions.text import clean_district
 from paylens.plans import load
+from paylens.plans.jobs import open_published
+from paylens.plans.tree import load_tree
 from paylens.sources import documents
 
 PREFIX = "landing/20240101T000000Z/feed-000"
@@ -110,6 +113,32 @@ def test_read_tree_from_files(spark, scratch):
     assert rows == [("s", 2023, 4, "X", 2, "2.50")]
 
 
+def test_tree_load_counts_zero_byte_files_and_ignores_others(spark, data_dir, scratch):
+    # Made-up deliveries: the newest is empty, one name has characters that URLs escape.
+    body = b'{"data": {"transactionData": [{"name": "X", "paymentInstruments": [{"count": %d, "amount": 1.5}]}]}}'
+    section = "feed-000/aggregated/transaction/country/india/state"
+    files = {
+        f"20240101T000000Z/{section}/a-&-b/2023/4.json": body % 1,
+        f"20240201T000000Z/{section}/a-&-b/2023/4.json": body % 2,
+        f"20240301T000000Z/{section}/a-&-b/2023/4.json": b"",
+        f"20240101T000000Z/{section}/c d%20+e/2023/4.json": b"",
+        f"20240101T000000Z/{section}/a-&-b/2023/notes.json": body % 4,
+        "readme.txt": b"not a document",
+    }
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/tree/{name}"), exist_ok=True)
+        with open(f"{scratch}/tree/{name}", "wb") as fh:
+            fh.write(content)
+    # The order of modification times must not matter.
+    os.utime(f"{scratch}/tree/20240101T000000Z/{section}/a-&-b/2023/4.json", (1_900_000_000,) * 2)
+    report = {r.table_name: tuple(r)[1:] for r in load_tree(spark, f"{scratch}/tree", f"{data_dir}/sf0.001/state_registry.parquet", f"{scratch}/wh").collect()}
+    assert len(report) == 10
+    assert report["agg_transaction"] == (4, 2, 2, 1, 2, Decimal("1.50"))
+    assert report["map_transaction"] == (0, 0, 0, 0, 0, 0)
+    assert report["agg_user"] == (0, 0, 0, 0, 0, None)
+    assert [r.state for r in open_published(spark, f"{scratch}/wh").txn.collect()] == ["a-&-b"]
+
+
 def test_title_case_matches_rule_on_generated_names(spark):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st

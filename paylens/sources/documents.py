@@ -150,12 +150,6 @@ def _payload(doc: Column) -> Column:
     return F.coalesce(F.try_variant_get(doc, "$.data", "variant"), doc)
 
 
-def with_payload(df: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``payload``, the variant payload of the raw bytes in ``content``
-    (null when they are not UTF-8 JSON), parsing each document once."""
-    return _with_document(df, content).withColumn("payload", _payload(F.col("_doc"))).drop("_doc")
-
-
 def _is_filled_object(v: Column) -> Column:
     return F.coalesce(F.size(F.try_variant_get(v, "$", "map<string,variant>")) > 0, F.lit(False))
 

@@ -4,27 +4,22 @@ Each listing is read as a Structured Streaming file source (new files in its
 landing folder are new micro-batches). Every micro-batch is applied with
 ``foreachBatch``:
 
-1. The batch's usable deliveries are located and parsed.
-2. For the (section, year, quarter) periods the batch touches, the current
-   chosen deliveries are merged with the batch: per file key the newest
-   delivery wins (modification_time, then path), whichever batch it came in.
-   An earlier-stamped delivery that lands later never replaces a newer one,
-   and exact copies change nothing.
-3. The merged chosen deliveries, and every fact table's rows for those
-   periods, are written to new commit folders.
-4. One row per (table, period) is appended to a commit log; the current
-   content of a period is the one in its latest committed folder.
-
-Nothing is overwritten or deleted: a replayed batch writes a fresh commit
-folder, and folders that never reached the log are ignored. Progress lives in
-the stream checkpoint, so a restart neither loses nor double-counts rows, and
-each batch rewrites only the periods it touches.
+1. The batch's newest usable delivery of every file key is compared with the one
+   in force (modification_time, then path). Only newer ones go on, so a delivery that lands
+   late never replaces a newer one, and copies change nothing.
+2. These deliveries, and every fact table's rows from them, are written to new commit folders.
+3. One row is appended to the listing's commit log, which makes the commit visible.
+
+A file key's rows are those of the commit that holds its newest delivery. Nothing is overwritten
+or deleted: a replayed batch finds its deliveries in force already, and folders that never reached the
+log are ignored. Progress lives in the stream checkpoint, so a restart neither
+loses nor double-counts rows. :func:`compact` merges the commits of a listing into one.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +27,14 @@ from pyspark.sql import functions as F
 from paylens.plans import load
 from paylens.plans.common import shape
 from paylens.plans.jobs import default_output, run_concurrently
-from paylens.schemas import FACTS, schema_of
+from paylens.schemas import FACTS, TABLE_DDL, schema_of
 from paylens.sources import documents
 from paylens.sources.documents import FILE_KEY, LISTING_SCHEMA, SECTIONS_BY_LISTING
+from paylens.sources.sinks import new_version
 
-PERIOD = ["section", "year", "quarter"]
-_CHOSEN_COLS = [*FILE_KEY, "modification_time", "path", "src_file", "src_row", "content"]
-LOG_DDL = "kind string, name string, section string, year int, quarter int, batch_id bigint, commit_id string"
+STAMP_DDL = "section string, state string, year int, quarter int, modification_time timestamp, path string"
+#: ``merged``: the commit's rows have gone over into a later one.
+LOG_DDL = "commit_id string, merged boolean"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -48,89 +44,89 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _log(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The commit log: one folder per listing, so concurrent streams never
-    append into the same folder."""
-    path = f"{out_dir}/_log"
-    return spark.read.schema(LOG_DDL).parquet(f"{path}/*") if _exists(spark, path) else None
-
-
-def _latest_commits(log: DataFrame, kind: str, name: str) -> DataFrame:
-    """Per period, the commit that holds its current rows."""
-    entries = log.where((F.col("kind") == kind) & (F.col("name") == name))
-    best = entries.groupBy(*PERIOD).agg(F.max(F.struct("batch_id", "commit_id")).alias("b"))
-    return best.select(*PERIOD, F.col("b.commit_id").alias("commit_id"))
-
-
-def _current(spark: SparkSession, out_dir: str, kind: str, name: str, folder: str) -> DataFrame | None:
-    """Current rows of a committed table: each period from its latest commit."""
-    log = _log(spark, out_dir)
-    if log is None or not _exists(spark, folder):
-        return None
-    rows = spark.read.option("basePath", folder).parquet(folder)
-    latest = _latest_commits(log, kind, name)
-    if kind == "fact":
-        return rows.join(latest.drop("section"), ["year", "quarter", "commit_id"], "left_semi").drop("commit_id")
-    return rows.join(latest, [*PERIOD, "commit_id"], "left_semi").drop("commit_id")
-
-
-def _newest(rows: DataFrame) -> DataFrame:
-    """Per file key, the newest row (the same choice as a full load makes)."""
-    ids = rows.groupBy(*FILE_KEY).agg(F.max(F.struct("modification_time", "path", "src_file", "src_row")).alias("w"))
-    ids = ids.select(*FILE_KEY, "w.path", "w.src_file", "w.src_row")
-    return rows.join(ids, on=[*FILE_KEY, "path", "src_file", "src_row"], how="inner").select(*_CHOSEN_COLS)
-
-
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, listing: str) -> None:
-    """Merge one micro-batch of a listing into the chosen deliveries and facts."""
-    documents.enable_lenient_json(spark)
-    commit = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    work = f"{out_dir}/_work/{listing}/{commit}"
-    parsed = documents.parse(documents.locate(batch), keep_payload=False)
-    fresh = parsed.where(F.col("status") == "ok").select(*_CHOSEN_COLS)
-    # The touched periods: bounded by sections x calendar.
-    fresh.select(*PERIOD).distinct().write.mode("errorifexists").parquet(f"{work}/periods")
-    periods = spark.read.parquet(f"{work}/periods")
-
-    chosen_root = f"{out_dir}/_chosen/{listing}"
-    old = _current(spark, out_dir, "chosen", listing, chosen_root)
-    merged = fresh
-    if old is not None:
-        merged = old.select(*_CHOSEN_COLS).join(periods, PERIOD, "left_semi").unionByName(fresh)
-    chosen_commit = f"{chosen_root}/commit_id={commit}"
-    _newest(merged).write.mode("errorifexists").parquet(chosen_commit)
-
-    docs = documents.with_payload(spark.read.parquet(chosen_commit)).select(
-        *FILE_KEY, "path", "modification_time", "payload"
+def live_commits(spark: SparkSession, out_dir: str, listing: str) -> list[str]:
+    """The names of a listing's commits since it was last compacted."""
+    path = f"{out_dir}/_log/{listing}"
+    if not _exists(spark, path):
+        return []
+    log = spark.read.schema(LOG_DDL).parquet(path)
+    live = log.groupBy("commit_id").agg(F.bool_or("merged").alias("merged")).where("NOT merged")
+    return sorted(r.commit_id for r in live.collect())
+
+
+def _committed(spark: SparkSession, folder: str, ddl: str, commits: list[str]) -> DataFrame:
+    """The rows of these commits of a table, each with its ``commit_id``."""
+    ddl = f"{ddl}, commit_id string"
+    if not commits:
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).option("basePath", folder).parquet(*(f"{folder}/commit_id={c}" for c in commits))
+
+
+def _in_force(spark: SparkSession, out_dir: str, listing: str, commits: list[str]) -> DataFrame:
+    """The newest delivery of every file key, and the commit that holds its rows."""
+    stamps = _committed(spark, f"{out_dir}/_chosen/{listing}", STAMP_DDL, commits)
+    newest = F.max(F.struct("modification_time", "path", "commit_id"))
+    return stamps.groupBy(*FILE_KEY).agg(newest.alias("d")).select(*FILE_KEY, "d.*")
+
+
+def _log_commit(spark: SparkSession, out_dir: str, listing: str, commit: str, merged: list[str] = ()) -> None:
+    rows = [(commit, False), *((c, True) for c in merged)]
+    spark.createDataFrame(rows, LOG_DDL).coalesce(1).write.mode("append").parquet(f"{out_dir}/_log/{listing}")
+
+
+def _facts_of(listing: str) -> list[str]:
+    return [f for f in FACTS if load.FACT_LISTING[f] == listing]
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, listing: str) -> None:
+    """Add the deliveries of a micro-batch that are newer than those in force."""
+    # The batch belongs to the stream's own session.
+    documents.enable_lenient_json(batch.sparkSession)
+    commit = new_version()
+    old = _in_force(spark, out_dir, listing, live_commits(spark, out_dir, listing)).select(
+        *FILE_KEY, F.struct("modification_time", "path").alias("held")
     )
-    stamp = [F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(commit).alias("commit_id")]
-    log_rows = periods.select(F.lit("chosen").alias("kind"), F.lit(listing).alias("name"), *PERIOD, *stamp)
-    facts = [f for f in FACTS if load.FACT_LISTING[f] == listing]
+    newer = F.col("held").isNull() | (F.struct("modification_time", "path") > F.col("held"))
+    fresh = documents.choose_latest(spark, batch).join(old, FILE_KEY, "left").where(newer).drop("held")
+    chosen = f"{out_dir}/_chosen/{listing}/commit_id={commit}"
+    fresh.write.mode("errorifexists").parquet(chosen)
+    docs = spark.read.schema(fresh.schema).parquet(chosen)
+
+    def write_fact(fact: str) -> Callable[[], None]:
+        return lambda: load.FACT_BUILDERS[fact](docs).write.mode("errorifexists").parquet(f"{out_dir}/{fact}/commit_id={commit}")
 
-    def write_fact(fact: str):
-        def run() -> None:
-            rows = load.FACT_BUILDERS[fact](docs)
-            rows.write.mode("errorifexists").parquet(f"{out_dir}/{fact}/commit_id={commit}")
+    run_concurrently(spark, [write_fact(f) for f in _facts_of(listing)])
+    _log_commit(spark, out_dir, listing, commit)
 
-        return run
 
-    run_concurrently(spark, [write_fact(f) for f in facts])
-    for fact in facts:
-        fact_periods = periods.where(F.col("section") == load.FACT_SECTION[fact]).select(
-            F.lit("fact").alias("kind"), F.lit(fact).alias("name"), F.lit(None).cast("string").alias("section"),
-            "year", "quarter", *stamp,
-        ).distinct()
-        log_rows = log_rows.unionByName(fact_periods)
-    # The commit becomes visible only once its log rows are appended.
-    shape(log_rows, LOG_DDL).coalesce(1).write.mode("append").parquet(f"{out_dir}/_log/{listing}")
+def _fact_rows(spark: SparkSession, out_dir: str, fact: str, commits: list[str]) -> DataFrame:
+    in_force = _in_force(spark, out_dir, load.FACT_LISTING[fact], commits).where(F.col("section") == load.FACT_SECTION[fact])
+    rows = _committed(spark, f"{out_dir}/{fact}", TABLE_DDL[fact], commits)
+    return shape(rows.join(in_force, ["state", "year", "quarter", "commit_id"], "left_semi"), TABLE_DDL[fact])
 
 
 def read_fact(spark: SparkSession, out_dir: str, fact: str) -> DataFrame:
     """A fact table kept by the incremental load, in its declared schema."""
-    rows = _current(spark, out_dir, "fact", fact, f"{out_dir}/{fact}")
-    if rows is None:
-        return spark.createDataFrame([], schema_of(fact))
-    return shape(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema_of(fact).fields))
+    return _fact_rows(spark, out_dir, fact, live_commits(spark, out_dir, load.FACT_LISTING[fact]))
+
+
+def compact(spark: SparkSession, out_dir: str, listing: str) -> None:
+    """Merge a listing's commits into one that holds only the rows in force.
+
+    Readers and a running stream are not disturbed: a commit that arrives meanwhile stays beside the
+    merged one. The merged folders are no longer read and may be removed once no reader uses them.
+    """
+    commits, commit = live_commits(spark, out_dir, listing), new_version()
+    if len(commits) < 2:
+        return
+    tables = {f"_chosen/{listing}": shape(_in_force(spark, out_dir, listing, commits), STAMP_DDL)}
+    tables |= {fact: _fact_rows(spark, out_dir, fact, commits) for fact in _facts_of(listing)}
+
+    def write(table: str) -> Callable[[], None]:
+        return lambda: tables[table].write.mode("errorifexists").parquet(f"{out_dir}/{table}/commit_id={commit}")
+
+    run_concurrently(spark, [write(t) for t in tables])
+    _log_commit(spark, out_dir, listing, commit, commits)
 
 
 def start(
@@ -147,13 +143,9 @@ def start(
     reader = spark.readStream.schema(LISTING_SCHEMA).option("basePath", landing_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(f"{landing_dir.rstrip('/')}/{listing}*.parquet").select(
-        "*",
-        F.col("_metadata.file_path").alias("src_file"),
-        F.col("_metadata.row_index").alias("src_row"),
-    )
+    stream = reader.parquet(f"{landing_dir.rstrip('/')}/{listing}*.parquet")
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: apply_batch(spark, df, batch_id, out_dir, listing)
+        lambda df, _: apply_batch(spark, df, out_dir, listing)
     ).option("checkpointLocation", f"{checkpoint}/{listing}")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

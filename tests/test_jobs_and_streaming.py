@@ -100,6 +100,34 @@ def test_incremental_load_equals_batch_load(spark, data_dir, scratch):
         assert bag(incremental.read_fact(spark, out, fact)) == bag(derived.table(fact))
 
 
+def test_late_file_adds_only_its_own_rows_and_compaction_keeps_all(spark, data_dir, scratch):
+    name, landing, out, ckpt = "aggregated_documents", f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(landing)
+    table = pq.read_table(f"{data_dir}/sf0.001/{name}.parquet").to_pandas()
+    pq.write_table(pa.Table.from_pandas(table, preserve_index=False), f"{landing}/{name}-0.parquet")
+    incremental.run_until_caught_up(spark, landing, (name,), out, ckpt)
+    before = bag(incremental.read_fact(spark, out, "agg_transaction"))
+    # A made-up correction of one file, delivered after all others.
+    one = table[table["path"].str.contains("/aggregated/transaction/")].head(1).copy()
+    one["content"] = [b'{"data": {"transactionData": [{"name": "X", "paymentInstruments": [{"count": 7, "amount": 1}]}]}}']
+    one["modification_time"] = table["modification_time"].max() + (table["modification_time"].max() - table["modification_time"].min())
+    pq.write_table(pa.Table.from_pandas(one, preserve_index=False), f"{landing}/{name}-1.parquet")
+    incremental.run_until_caught_up(spark, landing, (name,), out, ckpt)
+    first, second = incremental.live_commits(spark, out, name)
+    added = spark.read.parquet(f"{out}/agg_transaction/commit_id={second}").collect()
+    assert [(r.category, r.txn_count) for r in added] == [("X", 7)]
+    key = tuple(added[0])[:3]
+    after = Counter({row: n for row, n in before.items() if row[:3] != key}) + Counter([tuple(added[0])])
+    assert bag(incremental.read_fact(spark, out, "agg_transaction")) == after
+    incremental.compact(spark, out, name)
+    assert len(incremental.live_commits(spark, out, name)) == 1
+    assert bag(incremental.read_fact(spark, out, "agg_transaction")) == after
+    # The old delivery, read once more, changes nothing.
+    pq.write_table(pa.Table.from_pandas(table, preserve_index=False), f"{landing}/{name}-2.parquet")
+    incremental.run_until_caught_up(spark, landing, (name,), out, ckpt)
+    assert bag(incremental.read_fact(spark, out, "agg_transaction")) == after
+
+
 def test_empty_tables_are_written_and_readable(spark, scratch):
     from paylens.schemas import schema_of
 

@@ -195,11 +195,11 @@ def _gram_blocks(batches: Iterable[pa.RecordBatch], segments: int) -> Iterator[t
 
 
 def merged(gram: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct n-gram with the sum of its counts, in order."""
+    """Each distinct n-gram with the sum of its counts as uint64, in order."""
     order = np.argsort(gram)
     gram, counts = gram[order], counts[order]
     first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
-    return gram[first], np.add.reduceat(counts, first)
+    return gram[first], np.add.reduceat(counts, first, dtype=np.uint64)
 
 
 def learn_model(docs: DataFrame, max_bits: int = MAX_BITS) -> Model:
@@ -215,7 +215,7 @@ def learn_model(docs: DataFrame, max_bits: int = MAX_BITS) -> Model:
 
     def filled(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         gram = np.frombuffer(b"".join(group["gram"]), np.uint64)
-        return pd.DataFrame({"segment": [key[0]], "bits": [fill_segment(*merged(gram, np.frombuffer(b"".join(group["counts"]), np.uint32)), size)]})
+        return pd.DataFrame({"segment": [key[0]], "bits": [fill_segment(*merged(gram, np.frombuffer(b"".join(group["counts"]), np.uint64)), size)]})
 
     blocks = texts.mapInArrow(lambda b: in_batches(_gram_blocks(b, segments), schema), "segment long, gram binary, counts binary")
     bits = np.zeros((segments, size // 8), np.uint8)

@@ -5,8 +5,9 @@ from math import log10
 
 import numpy as np
 import pytest
+import xxhash
 
-from paylens.llm.language_model import document_likelihood, fill_segment, learn_model, levels, read_levels, score_texts, segment_of
+from paylens.llm.language_model import START, document_likelihood, fill_segment, grams, learn_model, levels, read_levels, score_texts, segment_of
 
 
 def words(text):
@@ -37,6 +38,30 @@ def test_full_segment_leaves_out_rare_levels():
     assert (found[900:] >= levels(counts)[900:]).all() and (found[:900] == 0).mean() > 0.9
 
 
+def counted_grams(texts):
+    """Hashes of all words and pairs of the texts, and their exact counts."""
+    said = [[xxhash.xxh64_intdigest(w) for w in words(t)] for t in texts]
+    singles, pairs = Counter(h for t in said for h in t), Counter(p for t in said for p in zip([int(START), *t], t))
+    before, here = np.array(list(pairs), np.uint64).T
+    return np.r_[grams(np.array(list(singles), np.uint64)), grams(here, before)], np.array([*singles.values(), *pairs.values()])
+
+
+def uneven_texts():
+    """Texts made up for the test, of words that are common to very different degrees."""
+    rng = np.random.default_rng(5)
+    return [" ".join(f"w{k}" for k in rng.zipf(1.5, 300).clip(max=500)) for _ in range(60)]
+
+
+def test_model_knows_how_frequent_words_and_pairs_are(spark):
+    texts = uneven_texts()
+    model = learn_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    gram, counts = counted_grams(texts)
+    found = read_levels(model.bits, model.segments, gram)
+    assert len(set(levels(counts))) > 8
+    assert (found >= levels(counts)).all(), f"{(found >= levels(counts)).mean():.3f} of the n-grams reach their level"
+    assert (found == levels(counts)).mean() > 0.95
+
+
 def test_base_scores_and_odd_rows(spark):
     texts = [None, "", "a b a", "A  b\tc", "zz é É", "a " * 500_000, "a b a"]
     docs = spark.createDataFrame([(i if i != 4 else None, t, i) for i, t in enumerate(texts)], "doc_id long, text string, score int")

@@ -4,7 +4,9 @@ Counts of words and of word pairs are rounded to powers of two. An n-gram of lev
 as (n-gram, 1) to (n-gram, q); its count is read back by probing upwards until a level is missing. The
 filter has a fixed size, so every worker gets a whole copy however large the corpus is. Each
 n-gram belongs to one segment of the filter by its hash, so segments are counted and filled in
-parallel; where a segment would get too full, it leaves out its rarest level first.
+parallel; where a segment would get too full, it leaves out its rarest level first. Such a
+segment is also stored with all its levels, in as many bits as these need. N-grams that the workers'
+copy leaves open are looked up there, where all questions to a segment meet it.
 
 Beside the model's score stands an exact one: unigrams with one added to every count. Its most frequent words are
 looked up in a table of fixed size, all others in a join with the counts of the whole corpus.
@@ -13,7 +15,7 @@ looked up in a table of fixed size, all others in a join with the counts of the
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from paylens.llm.common import ID, TEXT, in_batches, read_table, staged, text_bytes
 
-#: Size of the filter at most, in bits: 64 MB.
+#: Size of the workers' copy of the filter at most, in bits: 64 MB.
 MAX_BITS = 1 << 29
 PROBES = 4
 #: Bits for each entry; with four probes, one in forty absent n-grams seems present.
@@ -42,6 +44,15 @@ PAIR_WEIGHT = 0.3
 CHUNK = 400_000
 #: Stands for the end of a text. No word contains white space.
 END = b"\n"
+#: Stands for a level that the workers' copy of the filter leaves open.
+OPEN = 255
+
+#: Questions to segments have the first three columns, chunks all but the second and third.
+ASKED = pa.schema([
+    ("row", pa.int64()), ("segment", pa.int64()), ("grams", pa.binary()),
+    ("ids", pa.list_(pa.int64())), ("lengths", pa.binary()), ("tokens", pa.binary()), ("words", pa.list_(pa.binary())), ("levels", pa.binary()),
+])
+ANSWERS = pa.schema([("row", pa.int64()), ("segment", pa.int64()), ("levels", pa.binary())])
 
 ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 START = np.uint64(1)
@@ -63,6 +74,11 @@ class Chunk(NamedTuple):
     def starts(self) -> np.ndarray:
         return np.cumsum(self.lengths) - self.lengths
 
+    def grams(self) -> np.ndarray:
+        """Every distinct word, then every token's pair with the one before."""
+        hashes = self.hashes()
+        return np.r_[grams(hashes), grams(hashes[self.tokens], before_each(self, hashes))]
+
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
     """Tokens of (id, text) rows: lower-cased words between ASCII white space, then one end."""
@@ -120,14 +136,19 @@ def places(gram: np.ndarray, level: int, bits: int, probe: int) -> np.ndarray:
     return ((x >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
 
 
+def least_level(level: np.ndarray, bits: int) -> int:
+    """The lowest level that a segment has room for together with all higher ones."""
+    entries = np.bincount(level, level, minlength=2)
+    room = np.cumsum(entries[::-1])[::-1] * BITS_PER_ENTRY <= bits
+    return int(np.argmax(room[1:])) + 1 if room[1:].any() else len(room)
+
+
 def fill_segment(gram: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
     """A segment's bits. Whole levels go in, the most frequent first, as long as there is room."""
     level = levels(counts)
-    entries = np.bincount(level, level, minlength=2)
-    room = np.cumsum(entries[::-1])[::-1] * BITS_PER_ENTRY <= bits
-    least = int(np.argmax(room[1:])) + 1 if room[1:].any() else len(room)
+    least = least_level(level, bits)
     filled = np.zeros(bits, bool)
-    for q in range(1, len(room)):
+    for q in range(1, level.max(initial=0) + 1):
         for probe in range(PROBES):
             filled[places(gram[level >= max(q, least)], q, bits, probe)] = True
     return np.packbits(filled).tobytes()
@@ -137,6 +158,12 @@ def segment_of(gram: np.ndarray, segments: int) -> np.ndarray:
     return (gram >> np.uint64(32)).astype(np.int64) * segments >> 32
 
 
+def runs(x: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    cuts = np.flatnonzero(np.r_[True, x[1:] != x[:-1], True]) if len(x) else x
+    return zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)
+
+
 def read_levels(bits: np.ndarray, segments: int, gram: np.ndarray) -> np.ndarray:
     """The level of each n-gram in a filter, 0 if it isn't there: probed upwards until a bit is missing."""
     size = len(bits) * 8 // segments
@@ -152,7 +179,11 @@ def read_levels(bits: np.ndarray, segments: int, gram: np.ndarray) -> np.ndarray
 
 
 class Model(NamedTuple):
-    """Exact counts of all tokens as a table, their sum and number, and the filter."""
+    """Exact counts of all tokens as a table, their sum and number, and the filter.
+
+    ``least`` has the lowest level that each segment of ``bits`` holds, 0 where it holds
+    all. ``whole`` has the other segments with all levels, as (segment, whole).
+    """
 
     counts: DataFrame
     total: int
@@ -160,6 +191,8 @@ class Model(NamedTuple):
     texts: int
     bits: np.ndarray
     segments: int
+    least: np.ndarray
+    whole: DataFrame
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
@@ -179,8 +212,7 @@ def _gram_blocks(batches: Iterable[pa.RecordBatch], segments: int) -> Iterator[t
     def blocks() -> Iterator[tuple]:
         gram, counts = merged(*map(np.concatenate, zip(*held, strict=True)))
         segment = segment_of(gram, segments)
-        cuts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1], True])
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        for a, b in runs(segment):
             yield int(segment[a]), gram[a:b].tobytes(), counts[a:b].tobytes()
 
     for chunk in chunks(batches):
@@ -214,15 +246,19 @@ def learn_model(docs: DataFrame, max_bits: int = MAX_BITS) -> Model:
     schema = pa.schema([("segment", pa.int64()), ("gram", pa.binary()), ("counts", pa.binary())])
 
     def filled(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        gram = np.frombuffer(b"".join(group["gram"]), np.uint64)
-        return pd.DataFrame({"segment": [key[0]], "bits": [fill_segment(*merged(gram, np.frombuffer(b"".join(group["counts"]), np.uint64)), size)]})
+        gram, sums = merged(np.frombuffer(b"".join(group["gram"]), np.uint64), np.frombuffer(b"".join(group["counts"]), np.uint64))
+        level = levels(sums)
+        least = least_level(level, size)
+        whole = fill_segment(gram, sums, BITS_PER_ENTRY * int(level.sum())) if least > 1 else None
+        return pd.DataFrame({"segment": [key[0]], "bits": [fill_segment(gram, sums, size)], "least": [least if least > 1 else 0], "whole": [whole]})
 
     blocks = texts.mapInArrow(lambda b: in_batches(_gram_blocks(b, segments), schema), "segment long, gram binary, counts binary")
-    bits = np.zeros((segments, size // 8), np.uint8)
-    for r in staged(blocks.groupBy("segment").applyInPandas(filled, "segment long, bits binary")).toLocalIterator():  # max_bits in all
-        bits[r.segment] = np.frombuffer(r.bits, np.uint8)
-    bits = bits.ravel()
-    return Model(counts, int(total), int(distinct), int(n_texts), bits, segments)
+    filters = staged(blocks.groupBy("segment").applyInPandas(filled, "segment long, bits binary, least int, whole binary"))
+    bits, least = np.zeros((segments, size // 8), np.uint8), np.zeros(segments, np.int64)
+    for r in filters.select("segment", "bits", "least").toLocalIterator():  # max_bits in all
+        bits[r.segment], least[r.segment] = np.frombuffer(r.bits, np.uint8), r.least
+    whole = filters.where("least > 0").select("segment", "whole")
+    return Model(counts, int(total), int(distinct), int(n_texts), bits.ravel(), segments, least, whole)
 
 
 def common_counts(counts: DataFrame, most: int) -> dict[bytes, int]:
@@ -242,6 +278,52 @@ def common_counts(counts: DataFrame, most: int) -> dict[bytes, int]:
     return dict(zip(taken["token"].to_pylist(), taken["n"].to_pylist(), strict=True))
 
 
+def _questions(batches: Iterable[pa.RecordBatch], bits: np.ndarray, least: np.ndarray) -> Iterator[tuple]:
+    """Every chunk with the levels that the workers' copy tells, and its other n-grams by segment."""
+    row = TaskContext.get().partitionId() << 33
+    for chunk in chunks(batches):
+        gram = chunk.grams()
+        level = read_levels(bits, len(least), gram)
+        still = level < least[segment_of(gram, len(least))]
+        level[still] = OPEN
+        asked = np.unique(gram[still])
+        segment = segment_of(asked, len(least))
+        for a, b in runs(segment):
+            yield row, int(segment[a]), asked[a:b].tobytes(), None, None, None, None, None
+        yield row, None, None, chunk.ids, chunk.lengths.tobytes(), chunk.tokens.tobytes(), chunk.words, level.astype(np.uint8).tobytes()
+        row += len(chunk.ids)
+
+
+def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Levels for all questions. Rows are sorted by segment, and its bits come first, with a null row."""
+    bits = np.zeros(0, np.uint8)
+    for batch in batches:
+        rows, segment, content = batch.column(0).to_pylist(), batch.column(1).to_numpy(), batch.column(2)
+        for a, b in runs(segment):
+            if rows[a] is None:
+                bits, a = np.frombuffer(content[a].as_py(), np.uint8), a + 1
+            asked = content[a:b].to_pylist()
+            found = read_levels(bits, 1, np.frombuffer(b"".join(asked), np.uint64)).astype(np.uint8).tobytes()
+            end = 0
+            for row, grams_asked in zip(rows[a:b], asked, strict=True):
+                start, end = end, end + len(grams_asked) // 8
+                yield row, int(segment[a]), found[start:end]
+
+
+def _with_all_levels(texts: DataFrame, model: Model, copy: Callable[[], np.ndarray]) -> DataFrame:
+    """Chunks of (id, text) rows with ``found``: the levels of their open n-grams, by segment."""
+    least = model.least
+    asked = staged(texts.mapInArrow(
+        lambda b: in_batches(_questions(b, copy(), least), ASKED),
+        "row long, segment long, grams binary, ids array<long>, lengths binary, tokens binary, words array<binary>, levels binary",
+    ))
+    segments = model.whole.select(F.lit(None).cast("long").alias("row"), "segment", F.col("whole").alias("grams"))
+    met = segments.unionByName(asked.where("segment IS NOT NULL").select("row", "segment", "grams")).repartition("segment").sortWithinPartitions("segment", F.asc_nulls_first("row"))
+    answers = met.mapInArrow(lambda b: in_batches(_answers(b), ANSWERS), "row long, segment long, levels binary")
+    found = answers.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("segment", "levels"))).alias("found"))
+    return asked.where("segment IS NULL").drop("segment", "grams").join(found.select("row", "found.levels").withColumnRenamed("levels", "found"), "row", "left")
+
+
 def score_texts(docs: DataFrame, model: Model, common_words: int = COMMON_WORDS) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) of every row, scores as log10 probabilities of the whole text.
 
@@ -252,34 +334,53 @@ def score_texts(docs: DataFrame, model: Model, common_words: int = COMMON_WORDS)
     shared = docs.sparkSession.sparkContext.broadcast((common_counts(model.counts, common_words), model.bits))  # both of bounded size
     segments, texts, size = model.segments, model.texts, model.total + model.distinct + 1
 
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, bits = shared.value
+    def scored(chunk: Chunk, level: np.ndarray, row: int) -> Iterator[pa.RecordBatch]:
+        common = shared.value[0]
+        n, at = len(chunk.ids), chunk.starts()
+        exact = np.fromiter((common.get(w, 0) for w in chunk.words), np.int64, len(chunk.words))[chunk.tokens]
+        # The model: counts from the filter.
+        word, pair = np.split(count_of(level), [len(chunk.words)])
+        context = np.r_[0.0, word[chunk.tokens[:-1]]]
+        context[at] = texts
+        single = (word[chunk.tokens] + 1) / size
+        weight = np.where(context > 0, PAIR_WEIGHT, 0.0)
+        score = np.log10(weight * np.minimum(1, pair / np.maximum(context, 1)) + (1 - weight) * single)
+        rows = np.arange(row, row + n)
+        yield pa.record_batch([
+            pa.array(rows), pa.array(chunk.ids, pa.int64()), pa.array([END + str(r).encode() for r in rows.tolist()], pa.binary()), pa.array(chunk.lengths),
+            pa.array(np.add.reduceat((exact > 0).astype(np.int64), at)), pa.array(np.add.reduceat(np.where(exact > 0, np.log10(exact + 1.0), 0.0), at)), pa.array(np.add.reduceat(score, at)),
+        ], names=names)
+        # Words without a common count are counted in the join.
+        rare = np.flatnonzero(exact == 0)
+        owner = np.repeat(rows, chunk.lengths)[rare]
+        nothing = pa.nulls(len(rare), pa.int64())
+        yield pa.record_batch([pa.array(owner), nothing, pa.array(chunk.words, pa.binary()).take(pa.array(chunk.tokens[rare])), nothing, nothing, pa.nulls(len(rare), pa.float64()), pa.nulls(len(rare), pa.float64())], names=names)
+
+    def at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for chunk in chunks(batches):
-            n, at, hashes = len(chunk.ids), chunk.starts(), chunk.hashes()
-            exact = np.fromiter((common.get(w, 0) for w in chunk.words), np.int64, len(chunk.words))[chunk.tokens]
-            # The model: counts from the filter.
-            word = count_of(read_levels(bits, segments, grams(hashes)))
-            pair = count_of(read_levels(bits, segments, grams(hashes[chunk.tokens], before_each(chunk, hashes))))
-            context = np.r_[0.0, word[chunk.tokens[:-1]]]
-            context[at] = texts
-            single = (word[chunk.tokens] + 1) / size
-            weight = np.where(context > 0, PAIR_WEIGHT, 0.0)
-            score = np.log10(weight * np.minimum(1, pair / np.maximum(context, 1)) + (1 - weight) * single)
-            rows = np.arange(row, row + n)
-            row += n
-            yield pa.record_batch([
-                pa.array(rows), pa.array(chunk.ids, pa.int64()), pa.array([END + str(r).encode() for r in rows.tolist()], pa.binary()), pa.array(chunk.lengths),
-                pa.array(np.add.reduceat((exact > 0).astype(np.int64), at)), pa.array(np.add.reduceat(np.where(exact > 0, np.log10(exact + 1.0), 0.0), at)), pa.array(np.add.reduceat(score, at)),
-            ], names=names)
-            # Words without a common count are counted in the join.
-            rare = np.flatnonzero(exact == 0)
-            owner = np.repeat(rows, chunk.lengths)[rare]
-            nothing = pa.nulls(len(rare), pa.int64())
-            yield pa.record_batch([pa.array(owner), nothing, pa.array(chunk.words, pa.binary()).take(pa.array(chunk.tokens[rare])), nothing, nothing, pa.nulls(len(rare), pa.float64()), pa.nulls(len(rare), pa.float64())], names=names)
+            yield from scored(chunk, read_levels(shared.value[1], segments, chunk.grams()), row)
+            row += len(chunk.ids)
+
+    def after_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                r = batch.slice(i, 1).to_pylist()[0]
+                chunk = Chunk(r["ids"], np.frombuffer(r["lengths"], np.int64), np.frombuffer(r["tokens"], np.int32), r["words"])
+                level = np.frombuffer(r["levels"], np.uint8).astype(np.int64)
+                still = level == OPEN
+                if still.any():
+                    _, place = np.unique(chunk.grams()[still], return_inverse=True)
+                    level[still] = np.frombuffer(b"".join(r["found"]), np.uint8)[place]
+                yield from scored(chunk, level, r["row"])
 
     names = ["row", ID, "token", "n_tokens", "n_known", "logs", "score"]
-    parts = docs.select(F.col(ID).cast("long"), text_bytes()).mapInArrow(scored, f"row long, {ID} long, token binary, n_tokens long, n_known long, logs double, score double")
+    schema = f"row long, {ID} long, token binary, n_tokens long, n_known long, logs double, score double"
+    said = docs.select(F.col(ID).cast("long"), text_bytes())
+    if model.least.any():
+        parts = _with_all_levels(said, model, lambda: shared.value[1]).mapInArrow(after_answers, schema)
+    else:
+        parts = said.mapInArrow(at_once, schema)
     # A row that stands for a document has a token of its own, which no count matches.
     known = parts.join(model.counts, "token", "left")
     n_known = F.sum(F.coalesce("n_known", F.when(F.col("n") > 0, 1), F.lit(0)))

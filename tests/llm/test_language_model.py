@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from paylens.llm import language_model
 from paylens.llm.language_model import START, document_likelihood, fill_segment, grams, learn_model, levels, read_levels, score_texts, segment_of
 
 
@@ -62,6 +63,22 @@ def test_model_knows_how_frequent_words_and_pairs_are(spark):
     assert (found == levels(counts)).mean() > 0.95
 
 
+def test_scores_stay_when_the_shared_copy_is_small(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 4000)
+    texts = uneven_texts()
+    docs = spark.createDataFrame([*enumerate(texts), (None, None), (7, texts[7])], "doc_id long, text string").repartition(3)
+    scores = lambda model: sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6), r.score) for r in score_texts(docs, model).collect())
+    ample = learn_model(docs)
+    wanted = scores(ample)
+    for max_bits in (1 << 13, 64):
+        small = learn_model(docs, max_bits)
+        assert small.segments > 3 and small.least.all() and not ample.least.any()
+        found = scores(small)
+        assert [r[:4] for r in found] == [r[:4] for r in wanted]
+        # A filter may take a level for the next one: a factor of two for one n-gram.
+        assert [r[4] for r in found] == pytest.approx([r[4] for r in wanted], rel=0.01, abs=log10(2))
+
+
 def test_base_scores_and_odd_rows(spark):
     texts = [None, "", "a b a", "A  b\tc", "zz é É", "a " * 500_000, "a b a"]
     docs = spark.createDataFrame([(i if i != 4 else None, t, i) for i, t in enumerate(texts)], "doc_id long, text string, score int")

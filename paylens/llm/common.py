@@ -65,6 +65,18 @@ def sampled(df: DataFrame, key: str, about: int, seed: int) -> DataFrame:
     return df.where(drawn < share)
 
 
-def without(docs: DataFrame, dropped: DataFrame, column: str = ID) -> DataFrame:
-    """``docs`` without the rows whose id is in ``dropped``; rows with a null id stay."""
-    return docs.join(dropped.select(column).distinct(), column, "left_anti").select(*docs.columns)
+def one_row_each(docs: DataFrame, digest: Column, decisions: DataFrame) -> DataFrame:
+    """``docs`` without what is not ``kept``, and one row only where rows repeat both doc_id and text.
+
+    ``decisions`` has (doc_id, digest, kept) for every row; ``digest`` computes the same digest from
+    ``docs``. Null ids are matched like others.
+    """
+    judged = decisions.groupBy(F.col(ID).alias("_id"), F.col("digest").alias("_text")).agg(F.bool_and("kept").alias("_kept"), F.count("*").alias("_rows"))
+    judged = staged(judged.where("NOT _kept OR _rows > 1"))
+    marked = docs.withColumn("_digest", digest)
+    same = (F.col("_digest") == F.col("_text")) & F.col(ID).cast("long").eqNullSafe(F.col("_id"))
+    rest = marked.join(judged, same, "left_anti")
+    repeated = judged.where("_kept")
+    if not repeated.isEmpty():
+        rest = rest.unionByName(marked.join(repeated, same, "left_semi").dropDuplicates([ID, "_digest"]))
+    return rest.select(*docs.columns)

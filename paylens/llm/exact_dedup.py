@@ -16,12 +16,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.common import ID, TEXT, in_batches, read_table, text_bytes, without
+from paylens.llm.common import ID, TEXT, in_batches, one_row_each, read_table, text_bytes
 
 #: Bytes of text that a trie may hold before it spills.
 TRIE_BYTES = 48 << 20
@@ -182,11 +183,13 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", budget: int = TRIE
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each text: the one with the largest doc_id.
+    """``docs`` with one row of each text: one with the largest doc_id, or without any if the text has none."""
 
-    Documents without a doc_id stay, as no decision can name them.
-    """
-    return without(docs, exact_duplicates(docs, keep="largest").where("NOT kept"))
+    @F.pandas_udf("string")
+    def digest(texts: pd.Series) -> pd.Series:
+        return pd.Series([sha256(t.lower()).hexdigest() for t in texts], dtype=object)
+
+    return one_row_each(docs, digest(text_bytes()), exact_duplicates(docs, keep="largest").withColumnRenamed("text_sha256", "digest"))
 
 
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

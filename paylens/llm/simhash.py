@@ -19,10 +19,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.common import ID, TEXT, read_table, staged, text_bytes, without
+from paylens.llm.common import ID, TEXT, one_row_each, read_table, staged, text_bytes
 from paylens.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -62,14 +62,14 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > n).tobytes())
 
 
-def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint as a signed long) of every row."""
+def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS, *others: Column) -> DataFrame:
+    """(doc_id, fingerprint as a signed long) of every row, and other columns."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, width) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select(F.col(ID).cast("long").alias(ID), simhash(text_bytes()).alias("fingerprint"))
+    return docs.select(F.col(ID).cast("long").alias(ID), simhash(text_bytes()).alias("fingerprint"), *others)
 
 
 def _tree(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
@@ -138,6 +138,19 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
 
 
+def _with_first(marked: DataFrame, rank: Column, max_bits: int) -> DataFrame:
+    """``marked`` with ``first``: the smallest ``rank`` in the near-duplicate group of each row's fingerprint."""
+    distinct = staged(marked.groupBy("fingerprint").agg(F.min(rank).alias("smallest")))
+    reached = connected_components(near_links(distinct.select("fingerprint"), max_bits), "one", "other")
+    grouped = distinct.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component")
+    )
+    named = grouped.groupBy("component").agg(F.min("smallest").alias("first"))
+    names = grouped.join(named, "component").select("fingerprint", "first")
+    # One row per fingerprint on this side: a very common one is split over many tasks.
+    return marked.join(names, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id): near-duplicate groups, each named by its smallest doc_id.
 
@@ -148,24 +161,16 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     rows share a result; component_id is null only if no document of the group has a
     doc_id. An empty table gives an empty result. Other columns are not read.
     """
-    marked = staged(fingerprints(docs, width))
-    distinct = staged(marked.groupBy("fingerprint").agg(F.min(ID).alias("smallest")))
-    reached = connected_components(near_links(distinct.select("fingerprint"), max_bits), "one", "other")
-    grouped = distinct.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component")
-    )
-    named = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    names = grouped.join(named, "component").select("fingerprint", "component_id")
-    # One row per fingerprint on this side: a very common one is split over many tasks.
-    return marked.join(names, "fingerprint").select(ID, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    grouped = _with_first(staged(fingerprints(docs, width)), F.col(ID), max_bits)
+    return grouped.select(ID, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
-
-    Documents without a doc_id stay, as no decision can name them.
-    """
-    return without(docs, near_duplicates(docs, width, max_bits).where(f"{ID} != component_id"))
+    """``docs`` with one row of each near-duplicate group: one with the smallest doc_id, or without any if the group has none."""
+    digest = F.sha2(text_bytes(), 256)
+    marked = staged(fingerprints(docs, width, digest.alias("digest")))
+    rank = F.struct(F.col(ID).isNull().alias("unnamed"), F.col(ID), F.col("digest"))
+    return one_row_each(docs, digest, _with_first(marked, rank, max_bits).select(ID, "digest", (rank == F.col("first")).alias("kept")))
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

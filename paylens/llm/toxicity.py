@@ -15,10 +15,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.common import ID, TEXT, in_batches, read_table, sampled, staged, text_bytes, without
+from paylens.llm.common import ID, TEXT, in_batches, read_table, sampled, staged, text_bytes
 
 #: Labelled documents to learn from, about, where there are more; chosen by hash.
 MAX_EXAMPLES = 20_000
@@ -156,25 +156,30 @@ def learn_severity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     return SeverityModel({f: 100 * float(weights[i]) for f, i in number.items() if weights[i]}, tuple(map(float, thresholds)))
 
 
-def severities(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """(doc_id, severity) of every row: 0 is harmless, 3 the highest grade. Null texts count as empty."""
+def severity_column(model: SeverityModel) -> Column:
+    """A row's severity: 0 is harmless, 3 the highest grade. Null texts count as empty."""
     @F.pandas_udf("double")
     def severity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[bytes, float] = {}
         for some in texts:
             yield pd.Series([model.severity(t, known) for t in some], dtype="float64")
 
-    return docs.select(F.col(ID).cast("long").alias(ID), severity(text_bytes()).alias("severity"))
+    return severity(text_bytes())
+
+
+def severities(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """(doc_id, severity) of every row."""
+    return docs.select(F.col(ID).cast("long").alias(ID), severity_column(model).alias("severity"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, reject: float = REJECT, examples: DataFrame | None = None) -> DataFrame:
     """``docs`` without those whose expected severity reaches ``reject``; all columns stay.
 
     The labels belong to ``examples``, which are ``docs`` themselves if not given.
-    Documents without a doc_id stay, as no decision can name them.
+    Every row is judged by its own text.
     """
     model = learn_severity(docs if examples is None else examples, labels)
-    return without(docs, severities(docs, model).where(F.col("severity") >= reject))
+    return docs.where(severity_column(model) < reject)
 
 
 def document_severity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,6 +40,15 @@ def test_severity_of_odd_rows_and_without_labels(spark, data_dir):
     assert severities(odd.limit(0), model).count() == 0
 
 
+def test_every_row_is_judged_by_its_own_text(spark):
+    # Made-up texts; grolk stands for a slur.
+    bad, good = "grolk " * 80, "fine words here " * 30
+    examples = spark.createDataFrame([(i, bad if i % 2 else good) for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    docs = spark.createDataFrame([(1, bad), (1, good), (None, bad), (None, good)], "doc_id long, text string")
+    assert sorted(map(tuple, drop_toxic(docs, labels, examples=examples).collect()), key=str) == [(1, good), (None, good)]
+
+
 def test_pairs_teach_the_order():
     x = np.arange(40.0).reshape(-1, 1)
     model = fit_pairs(x, x[:, 0] >= 10)

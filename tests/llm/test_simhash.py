@@ -84,10 +84,18 @@ def test_odd_rows(spark):
     check(rows, near_duplicates(docs))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [3, 4, 7]
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 4, 7, None]
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up rows: repeated ones, with and without an id, and an id with two texts of one group and one of another.
+    base, other = " ".join(f"word{i}" for i in range(400)), " ".join(f"term{i}" for i in range(400))
+    rows = [(1, base)] * 20 + [(1, base + " more"), (1, other), (2, other), (None, base)] + [(None, "some words")] * 20
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.text.split()[0]) for r in kept), key=str) == [(1, "term0"), (1, "word0"), (None, "some")]
+
+
 def test_sample_corpus(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").collect()
     check(rows, near_duplicate_groups(spark, f"{data_dir}/sf0.001"))

@@ -51,15 +51,38 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(_after_scheme(url), "^[^/?#]*([^?#]*)", 1)
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its . and .. steps taken."""
+    step = lambda taken, s: F.when(s == "..", F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1)))).when(s == ".", taken).otherwise(F.concat(taken, F.array(s)))
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    return F.when(F.instr(path, "/.") > 0, F.array_join(F.aggregate(steps, F.array().cast("array<string>"), step), "/")).otherwise(path)
+
+
 def plain_address(url: Column) -> Column:
-    """A URL's canonical spelling: no scheme, fragment or tracking parameter, and its host in lower case."""
-    rest = F.regexp_extract(_after_scheme(url), "^[^/?#]*([^#]*)", 1)
+    """A URL's canonical spelling: no scheme, fragment, tracking parameter or dots for folders, and its host in lower case."""
+    rest = F.concat(_without_dots(path_of(url)), F.regexp_extract(_after_scheme(url), r"^[^?#]*(\?[^#]*)?", 1))
     bare = F.regexp_replace(F.regexp_replace(rest, rf"(?<=[?&])(?:{TRACKING})=[^&]*(?:&|$)", ""), "[?&]$", "")
     return F.when(F.length(host_of(url)) > 0, F.concat(host_of(url), bare))
 
 
+def resolved(target: Column, page: Column) -> Column:
+    """The full URL that a link leads to from a page; null for other schemes without ``//``, such as mailto."""
+    scheme, path = F.substring_index(page, "://", 1), path_of(page)
+    site = F.concat(scheme, F.lit("://"), host_of(page))
+    folder = F.when(F.instr(path, "/") > 0, F.regexp_extract(path, "^.*/", 0)).otherwise("/")
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .when(target.startswith("#"), page)
+        .otherwise(F.concat(site, folder, target))
+    )
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
-    """(one, other): plain addresses that a page's redirect or canonical link joins, as full URLs or paths of its host."""
+    """(one, other): plain addresses that a page's redirect or canonical link joins."""
     html = F.coalesce("html", F.lit(""))
     tags = F.concat(
         F.regexp_extract_all(html, F.lit(r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"), 0),
@@ -67,8 +90,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     )
     target = F.regexp_extract("tag", r"(?i)(?:\bhref\s*=\s*[\"']?|\burl\s*=\s*[\"']?)([^\"'\s>]+)", 1)
     linked = pages.where(F.col("url").isNotNull()).select("url", F.explode(tags).alias("tag")).select("url", target.alias("target"))
-    absolute = F.when(F.instr("target", "://") > 0, F.col("target")).when(F.col("target").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), "target"))
-    return linked.select(plain_address(F.col("url")).alias("one"), plain_address(absolute).alias("other"))
+    return linked.where("target != ''").select(plain_address(F.col("url")).alias("one"), plain_address(resolved(F.col("target"), F.col("url"))).alias("other"))
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

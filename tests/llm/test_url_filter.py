@@ -1,6 +1,6 @@
 import re
 
-from paylens.llm.url_filter import RULES, Rule, filter_pages, page_verdicts
+from paylens.llm.url_filter import RULES, Rule, alias_links, filter_pages, page_verdicts
 
 
 def plain_verdict(url):
@@ -39,6 +39,18 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert {r.page_id for r in found if r.rule} == {1, 4, 5}
 
 
+def test_links_lead_where_browsers_go(spark):
+    # Links made up for the test, on the page http://e.org/a/b.html?q=1#top.
+    wanted = {
+        "https://x.net/1": "x.net/1", "//www.other.net/x": "www.other.net/x", "/y": "e.org/y", "next.html": "e.org/a/next.html", "./n": "e.org/a/n",
+        "../up/": "e.org/up/", "../../..": "e.org/", "?p=2": "e.org/a/b.html?p=2", "c?u=http://x.net/": "e.org/a/c?u=http://x.net/", "#part": "e.org/a/b.html?q=1", "mailto:a@e.org": None,
+    }
+    link = lambda to: f'<link rel="canonical" href="{to}">'
+    pages = [("http://e.org/a/b.html?q=1#top", "".join(map(link, wanted))), ("http://f.org", link("first.html"))]
+    found = [tuple(r) for r in alias_links(spark.createDataFrame(pages, "url string, html string")).collect()]
+    assert found == [("e.org/a/b.html?q=1", to) for to in wanted.values()] + [("f.org", "f.org/first.html")]
+
+
 def test_sample_pages_without_python(spark, data_dir):
     result = page_verdicts(spark, f"{data_dir}/sf0.01")
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())

@@ -65,6 +65,42 @@ def sampled(df: DataFrame, key: str, about: int, seed: int) -> DataFrame:
     return df.where(drawn < share)
 
 
+def ranked(df: DataFrame, *order: Column | str) -> DataFrame:
+    """(row, rank): all columns of ``df`` in one struct, and each row's place from 0 in the given order.
+
+    The rows are sorted by ranges and written once. Only the number of rows in each range goes
+    through the driver. Rows that are equal in ``order`` may be cut apart anywhere, so one value that
+    very many rows share needs no task of its own.
+    """
+    keys = [F.col(x) if isinstance(x, str) else x for x in order]
+    told = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), *(k.alias(f"key{i}") for i, k in enumerate(keys)))
+    told = told.withColumn("tie", F.monotonically_increasing_id())
+    by = [F.asc_nulls_first(c) for c in told.columns[1:]]
+    # The upper bits of the new number are the range, the lower 33 count its rows.
+    placed = staged(told.repartitionByRange(*by).sortWithinPartitions(*by).select("row", F.monotonically_increasing_id().alias("place")))
+    before, starts = 0, []
+    for number, rows in sorted(placed.groupBy(F.shiftright("place", 33)).count().collect()):
+        starts.append((number, before))
+        before += rows
+    starts = df.sparkSession.createDataFrame(starts, "part long, before long")
+    return placed.join(F.broadcast(starts), F.shiftright("place", 33) == F.col("part")).select(
+        "row", (F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)).alias("rank")
+    )
+
+
+def join_counted(rows: DataFrame, facts: DataFrame, key: str, matches: str) -> DataFrame:
+    """``rows`` with what ``facts`` says about their ``key``; ``matches`` is the number of rows that each fact is for.
+
+    A key that more than a thousandth of the rows share would fill a task of its own. There are at
+    most a thousand such keys, so their facts are broadcast. All others meet behind a shuffle.
+    Both tables are read twice and should be stored ones.
+    """
+    total = facts.agg(F.sum(matches)).first()[0] or 0
+    frequent = F.broadcast(facts.where(F.col(matches) * 1000 > total))
+    rest = rows.join(frequent.select(key), key, "left_anti")
+    return rows.join(frequent, key).unionByName(rest.join(facts.where(F.col(matches) * 1000 <= total), key))
+
+
 def one_row_each(docs: DataFrame, digest: Column, decisions: DataFrame) -> DataFrame:
     """``docs`` without what is not ``kept``, and one row only where rows repeat both doc_id and text.
 

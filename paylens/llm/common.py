@@ -105,14 +105,14 @@ def one_row_each(docs: DataFrame, digest: Column, decisions: DataFrame) -> DataF
     """``docs`` without what is not ``kept``, and one row only where rows repeat both doc_id and text.
 
     ``decisions`` has (doc_id, digest, kept) for every row; ``digest`` computes the same digest from
-    ``docs``. Null ids are matched like others.
+    ``docs``. Null ids are matched like others. All columns stay as they are, whatever their names.
     """
-    judged = decisions.groupBy(F.col(ID).alias("_id"), F.col("digest").alias("_text")).agg(F.bool_and("kept").alias("_kept"), F.count("*").alias("_rows"))
-    judged = staged(judged.where("NOT _kept OR _rows > 1"))
-    marked = docs.withColumn("_digest", digest)
-    same = (F.col("_digest") == F.col("_text")) & F.col(ID).cast("long").eqNullSafe(F.col("_id"))
+    judged = decisions.groupBy(F.col(ID).alias("of_id"), F.col("digest").alias("of_text")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    judged = staged(judged.where("NOT kept OR rows > 1"))
+    marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(ID).cast("long").alias("id"), digest.alias("digest"))
+    same = (F.col("digest") == F.col("of_text")) & F.col("id").eqNullSafe(F.col("of_id"))
     rest = marked.join(judged, same, "left_anti")
-    repeated = judged.where("_kept")
+    repeated = judged.where("kept")
     if not repeated.isEmpty():
-        rest = rest.unionByName(marked.join(repeated, same, "left_semi").dropDuplicates([ID, "_digest"]))
-    return rest.select(*docs.columns)
+        rest = rest.unionByName(marked.join(repeated, same, "left_semi").dropDuplicates(["id", "digest"]))
+    return rest.select("doc.*")

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.common import ID, TEXT, read_table, staged
+from paylens.llm.common import ID, TEXT, join_counted, ranked, read_table, staged
 
 #: Target weights are the sources' sizes to this power: 1 leaves them as they are, 0 makes all equal.
 FLATTEN = 0.7
@@ -52,12 +52,24 @@ def repetition_rates(docs: DataFrame, source: str = "source", weights: Mapping[s
     return sizes.withColumn("rate", weight / F.lit(weighed or 1.0) * F.lit(total or 0.0) / F.col("size"))
 
 
+def _numbered_repeats(told: DataFrame) -> DataFrame:
+    """``told`` with ``nth``: 0 for every row, but 0, 1, 2 ... for rows that share a ``key``."""
+    repeats = staged(told.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1"))
+    if repeats.isEmpty():
+        return told.withColumn("nth", F.lit(0).cast("long"))
+    again = ranked(told.join(repeats, "key", "left_semi"), "key").select("row.*", "rank")
+    firsts = staged(again.groupBy("key").agg(F.min("rank").alias("first"), F.count("*").alias("rows")))
+    again = join_counted(again, firsts, "key", "rows").withColumn("nth", F.col("rank") - F.col("first"))
+    once = told.join(repeats, "key", "left_anti").withColumn("nth", F.lit(0).cast("long"))
+    return once.unionByName(again.select(once.columns))
+
+
 def mix(docs: DataFrame, source: str = "source", weights: Mapping[str, float] | None = None, flatten: float = FLATTEN, seed: int = SEED) -> DataFrame:
     """(doc, copy, rate): every document as often as it drew, in a random order over all partitions.
 
     ``doc`` holds all columns of ``docs``, whatever their names; copies count from 1. Rows that repeat a
-    doc_id draw the same number; a document without a doc_id draws by its text. An
-    empty table gives an empty mix.
+    doc_id and text draw each for itself, so they count as much as others; a document without a doc_id draws by its
+    text. An empty table gives an empty mix.
     """
 
     @F.pandas_udf("array<double>")
@@ -66,12 +78,12 @@ def mix(docs: DataFrame, source: str = "source", weights: Mapping[str, float] |
 
     rates = repetition_rates(docs, source, weights, flatten).select("source", "rate", steps("rate").alias("steps"))
     name = F.coalesce(F.col(ID).cast("string"), F.col(TEXT))
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), name), 11) * F.lit(2.0**-53)
-    told = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(source).cast("string").alias("of"), drawn.alias("drawn"), F.xxhash64(F.lit(seed + 1), name).alias("place"))
+    told = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(source).cast("string").alias("of"), F.xxhash64(F.lit(seed), name).alias("place"), F.xxhash64(ID, TEXT).alias("key"))
+    told = _numbered_repeats(told).withColumn("drawn", F.shiftrightunsigned(F.xxhash64("place", "nth"), 11) * F.lit(2.0**-53))
     times = F.size(F.filter("steps", lambda step: step <= F.col("drawn")))
-    copies = told.join(rates, F.col("of").eqNullSafe(F.col("source"))).select("doc", "rate", "place", F.posexplode(F.array_repeat(F.lit(0), times)).alias("copy", "_"))
+    copies = told.join(rates, F.col("of").eqNullSafe(F.col("source"))).select("doc", "rate", "place", "nth", F.posexplode(F.array_repeat(F.lit(0), times)).alias("copy", "_"))
     # A random partition and a random place in it: the global shuffle, without a sampling pass.
-    return copies.withColumn("place", F.xxhash64("place", "copy")).repartition("place").sortWithinPartitions("place").select("doc", (F.col("copy") + 1).alias("copy"), "rate")
+    return copies.withColumn("place", F.xxhash64("place", "nth", "copy")).repartition("place").sortWithinPartitions("place").select("doc", (F.col("copy") + 1).alias("copy"), "rate")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -11,6 +11,8 @@ what is still to come; in the end each sequence shrinks to the shortest length t
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -59,9 +61,12 @@ def best_fit(sizes: Sequence[int], capacities: Sequence[int] = LENGTHS, cost: Ca
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple]:
+    seen: Counter[int] = Counter()  # rows that repeat an id and text go to one group after the other
     for batch in batches:
         for hashed, ident, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
             text, start = value.as_py(), 0
+            seen[hashed] += 1
+            hashed += seen[hashed] - 1
             while len(text) - start >= longest:  # the last piece needs room for the end mark
                 end = start + longest
                 while end > start + longest - 3 and end < len(text) and text[end] & 0xC0 == 0x80:
@@ -76,6 +81,7 @@ def _packed(group: pa.Table, capacities: Sequence[int], cost: Callable[[int], fl
     group = group.sort_by([(ID, "ascending"), ("start", "ascending"), ("content", "ascending")])
     sizes = group["tokens"].to_pylist()
     bins = best_fit(sizes, capacities, cost)
+    random.Random(group["piece_group"][0].as_py()).shuffle(bins)  # best fit opens the longest first; training wants them mixed
     first = group["piece_group"][0].as_py() << 32
     order = pa.array([i for _, held in bins for i in held], pa.int64())
     offsets = [0]
@@ -96,7 +102,8 @@ def pack(docs: DataFrame, capacities: Sequence[int] = LENGTHS, cost: Callable[[i
 
     Every byte of every text is in exactly one piece, so the pieces of a document, in order of
     their starts, give it back. Null and empty texts are a piece with an end mark only; null and
-    repeated doc_ids are packed like others. An empty table gives no sequence.
+    repeated doc_ids are packed like others; many equal rows are spread over the groups. The sequences of a
+    group are in random order. An empty table gives no sequence.
     """
     if not capacities or min(capacities) < 8:
         raise ValueError("capacities must be at least 8 tokens")
@@ -104,7 +111,7 @@ def pack(docs: DataFrame, capacities: Sequence[int] = LENGTHS, cost: Callable[[i
     tokens = docs.agg(F.sum(F.coalesce(F.octet_length(TEXT), F.lit(0)) + F.lit(1))).first()[0] or 0
     groups = math.ceil(tokens / group_bytes) or 1
     # The hash picks a document's first group; its further pieces go to the groups after it.
-    told = docs.select(F.pmod(F.xxhash64(ID, TEXT), F.lit(groups)).alias("hashed"), F.col(ID).cast("long"), text_bytes().alias("content"))
+    told = docs.select(F.shiftright(F.xxhash64(ID, TEXT), 8).alias("hashed"), F.col(ID).cast("long"), text_bytes().alias("content"))
     pieces = told.mapInArrow(lambda batches: in_batches(_pieces(batches, longest), PIECES), f"piece_group long, {ID} long, start long, tokens int, content binary")
     pieces = pieces.withColumn("piece_group", F.pmod("piece_group", F.lit(groups)))
     packed = pieces.groupBy("piece_group").applyInArrow(lambda group: _packed(group, capacities, cost), SEQUENCES)

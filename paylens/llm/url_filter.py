@@ -99,21 +99,25 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES)
     A rule fits its host and all subdomains where the path starts with its own; the longest
     wins, and of equally long ones an allowing one. Without a fitting rule, a URL is blocked if an alias is
     blocked by a rule and none is allowed by one, else allowed. A null URL, or one without
-    ``://``, has no host, path, rule or alias. ``links`` holds plain addresses.
+    ``://``, has no host, path, rule or alias. ``links`` holds plain addresses; rules judge these too, whether
+    ``urls`` has them or not. An empty table gives an empty result.
     """
     spark = urls.sparkSession
-    judged = urls.select("url").distinct().select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), plain_address(F.col("url")).alias("address"))
+    given = urls.select("url").distinct().select("url", plain_address(F.col("url")).alias("address"), F.lit(True).alias("given"))
+    ends = given.select("address").unionByName(links.select(F.explode(F.array("one", "other")).alias("address")))
+    bare = ends.where("address IS NOT NULL").distinct().select(F.concat(F.lit("://"), "address").alias("url"), "address", F.lit(False).alias("given"))
+    judged = given.unionByName(bare).select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "address", "given")
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     table = spark.createDataFrame([(r.host.lower(), r.path, r.verdict, r.host + r.path) for r in rules], "suffix string, start string, ruled string, rule string")
     fitting = judged.select("url", "path", F.explode(suffixes).alias("suffix")).join(table, "suffix").where(F.col("path").startswith(F.col("start")))
     longest = fitting.groupBy(F.col("url").alias("fitted")).agg(F.max_by(F.struct("rule", "ruled"), F.struct(F.length("rule"), F.col("ruled") == "allow", "rule")).alias("own"))
-    judged = staged(judged.join(longest, F.col("url") == F.col("fitted"), "left").select("url", "host", "path", "address", "own.rule", "own.ruled"))
+    judged = staged(judged.join(longest, F.col("url") == F.col("fitted"), "left").select("url", "host", "path", "address", "given", "own.rule", "own.ruled"))
     groups = connected_components(links, "one", "other")
     grouped = judged.where("address IS NOT NULL").join(groups, F.col("address") == F.col("node"), "left").withColumn("alias_group", F.coalesce("component", "address"))
     spread = grouped.groupBy("alias_group").agg(F.bool_or(F.col("ruled") == "block").alias("blocked"), F.bool_or(F.col("ruled") == "allow").alias("allowed"))
-    passed_on = grouped.where("ruled IS NULL").join(spread.where("blocked AND NOT coalesce(allowed, false)"), "alias_group").select("url", F.lit("block").alias("taken"))
-    return judged.join(passed_on, "url", "left").select("url", "host", "path", "rule", F.coalesce("ruled", "taken", F.lit("allow")).alias("verdict"))
+    passed_on = grouped.where("given AND ruled IS NULL").join(spread.where("blocked AND NOT coalesce(allowed, false)"), "alias_group").select("url", F.lit("block").alias("taken"))
+    return judged.where("given").join(passed_on, "url", "left").select("url", "host", "path", "rule", F.coalesce("ruled", "taken", F.lit("allow")).alias("verdict"))
 
 
 def filter_pages(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -1,6 +1,7 @@
+import random
 import re
 
-from paylens.llm.licenses import NAMES, Notice, find_licenses, license_labels, scan
+from paylens.llm.licenses import NAMES, NOTICES, Notice, find_licenses, license_labels, scan
 
 
 def plain_places(text, phrase):
@@ -26,6 +27,43 @@ def test_errors_up_to_the_bound_are_found_and_no_more():
     assert say("released under the limits") == []
 
 
+def test_no_notice_is_taken_for_another_license():
+    labels = lambda text: {s["label"] for s in scan(text.encode(), NAMES + NOTICES)[1]}
+    names = ("BSD", "GPL", "new", "ISC", "zlib", "X11", "Eclipse public", "Boost software", "WTFPL", "artistic", "affero")
+    for say in ("released under the {} license", "licensed under the {} license", "under the terms of the {} license", "subject to the terms of the {} license"):
+        for name in names:
+            assert labels(say.format(name)) == set(), (say, name)
+    assert labels("GNU Affero General Public License v3") == {"gpl"}  # by its base name alone
+    assert labels("released under the MIT licens") == {"mit"} and labels("licenced under the apche license") == {"apache"}
+    for notice in NOTICES:
+        assert notice.label in labels(notice.phrase)
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_errors_equal_a_plain_edit_distance():
+    draw = random.Random(11)
+    notice = Notice("mit", "under the mit license", 2, "mit")
+    for _ in range(120):
+        # Misspelt at random, for the test.
+        said = list(notice.phrase)
+        for _ in range(draw.randrange(5)):
+            at = draw.randrange(len(said))
+            said[at : at + draw.randrange(2)] = draw.choice(["", "x", "e"])
+        words = ["it", "is", *"".join(said).split(), "now", "so"]
+        spans = [(a, b, distance(" ".join(words[a:b]), notice.phrase)) for a in range(len(words)) for b in range(a + 1, len(words) + 1) if "mit" in words[a:b]]
+        near = [s for s in spans if s[2] <= notice.edits]
+        found = [(s["first_word"], s["last_word"] + 1, s["edits"]) for s in scan(" ".join(words).encode(), [notice])[1]]
+        assert bool(found) == bool(near) and set(found) <= set(near), (words, found, near)
+
+
 def test_rows_with_nulls_and_long_texts(spark):
     rows = [(1, None, "x"), (2, "", "x"), (None, "mit license", "x"), (3, "word " * 60_000 + "Apache License", "x"), (3, "mit license", "x")]
     found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()

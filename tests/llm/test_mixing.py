@@ -3,6 +3,7 @@ from math import exp
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paylens.llm.mixing import mix, mixed_documents, poisson_steps, repetition_rates, source_mix
 
@@ -27,6 +28,19 @@ def test_sizes_reach_the_targets(spark):
     assert {r.source for r in mixed_documents(docs, weights={"small": 2}).collect()} == {"small"}
 
 
+def test_repeated_rows_count_like_others(spark):
+    rows = [(7, "one text", "s")] * 5_000 + [(None, "no id", "s")] * 1_000 + [(i, f"text {i}", "s") for i in range(100, 4_100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(8)
+    mixed = mix(docs, flatten=1)
+    counts = Counter(r.doc.doc_id for r in mixed.collect())
+    assert counts[7] == pytest.approx(5_000, rel=0.05) and counts[None] == pytest.approx(1_000, rel=0.1) and mixed.count() == pytest.approx(10_000, rel=0.03)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    parts = Counter(r[0] for r in mix(docs, flatten=1).where("doc.doc_id = 7").select(F.spark_partition_id()).collect())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(parts.values()) < 1_000
+    assert Counter(r.doc for r in mixed.collect()) == Counter(r.doc for r in mix(docs.orderBy("text"), flatten=1).collect())
+
+
 def test_odd_rows(spark):
     rows = [(None, "a", None), (1, None, None), (2, "", "s"), (2, "", "s"), (3, "x" * 200_000, "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

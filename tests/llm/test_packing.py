@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -47,3 +47,32 @@ def test_sample_corpus_comes_back_with_little_waste(spark, data_dir):
     assert len({r.sequence_id for r in rows}) == len(rows)
     assert restored(rows) == dict(map(tuple, spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text").collect()))
     assert sum(r.tokens for r in rows) > 0.97 * sum(r.capacity for r in rows)
+
+
+def test_equal_rows_are_spread_and_sequences_mixed(spark):
+    rows = [(None, "the same text")] * 3_000 + [(i, f"text number {i}") for i in range(3_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    packed = pack(docs, (16, 64), group_bytes=2_000).collect()
+    assert sum(len(r.doc_ids) for r in packed) == 6_000
+    pieces = Counter()
+    for r in packed:
+        pieces[r.sequence_id >> 32] += len(r.doc_ids)
+    assert max(pieces.values()) < 3 * sorted(pieces.values())[len(pieces) // 2]
+    lengths = [max(map(len, r.texts)) for r in packed if r.sequence_id >> 32 == packed[0].sequence_id >> 32]
+    assert lengths != sorted(lengths, reverse=True)
+
+
+def plain_best_fit(sizes, length):
+    """The same rule with a scan over all bins."""
+    bins = []
+    for size in sorted(sizes, reverse=True):
+        fitting = [b for b in bins if sum(b) + size <= length]
+        max(fitting, key=sum).append(size) if fitting else bins.append([size])
+    return bins
+
+
+@given(st.lists(st.integers(1, 64), max_size=60))
+def test_one_length_is_plain_best_fit(sizes):
+    # Bins of equal room may swap what they get, so the fillings are compared.
+    packed = best_fit(sizes, (64,))
+    assert sorted(sum(sizes[i] for i in held) for _, held in packed) == sorted(map(sum, plain_best_fit(sizes, 64)))

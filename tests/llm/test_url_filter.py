@@ -1,3 +1,4 @@
+import random
 import re
 
 from paylens.llm.url_filter import RULES, Rule, alias_links, filter_pages, page_verdicts
@@ -33,12 +34,33 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
         (4, "http://good.org/", canonical("http://bad.org/a2")), (5, "http://bad.org/a2", ""), (6, "http://d.org/", canonical("http://good.org/")),
         (7, "http://e.org/x", canonical("/y")), (8, "http://e.org/y", ""), (9, "https://b.org/1", ""), (10, None, canonical("http://bad.org/a")),
     ]
+    # Targets that are no pages themselves count as well.
+    pages += [(11, "http://f.org/1", canonical("http://bad.org/never/crawled")), (12, "http://g.org/1", refresh("http://h.org/?a=1")), (13, "http://h.org/2", canonical("http://h.org/?a=1")), (14, "http://h.org/2", refresh("//x.bad.org/"))]
     rules = [Rule("block", "bad.org"), Rule("allow", "good.org")]
     found = filter_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
-    assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 3, 5, 9}
+    assert len(found) == len(pages)
+    assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 3, 5, 9, 11, 12, 13, 14}
     assert {r.page_id for r in found if r.rule} == {1, 4, 5}
 
 
+def test_groups_equal_a_plain_search(spark):
+    """Random links between made-up pages: who reaches a blocked address and no allowed one is blocked."""
+    draw = random.Random(5)
+    sites = [f"{kind}{i}.org/" for i in range(60) for kind in ("bad", "good", "x", "y", "z", "u")]
+    pages = [(i, f"http://{site}", f'<link rel="canonical" href="https://{draw.choice(sites)}">' if draw.random() < 0.6 else None) for i, site in enumerate(sites) if i % 5]
+    rules = [Rule("block", f"bad{i}.org") for i in range(0, 60, 2)] + [Rule("allow", f"good{i}.org") for i in range(0, 60, 6)]
+    near = {s: {s} for s in sites}
+    for _, url, html in pages:
+        if html:
+            one, other = url[7:], html.split("https://")[1][:-2]
+            group = near[one] | near[other]
+            near |= {s: group for s in group}
+    ruled = {r.host + "/": r.verdict for r in rules}
+    expected = {i: ruled.get(url[7:]) or ("block" if {ruled.get(s) for s in near[url[7:]]} >= {"block"} and "allow" not in {ruled.get(s) for s in near[url[7:]]} else "allow") for i, url, _ in pages}
+    found = filter_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {r.page_id: r.verdict for r in found.collect()} == expected and set(expected.values()) == {"allow", "block"}
+
+
 def test_links_lead_where_browsers_go(spark):
     # Links made up for the test, on the page http://e.org/a/b.html?q=1#top.
     wanted = {

@@ -5,7 +5,8 @@ as (n-gram, 1) to (n-gram, q); its count is read back by probing upwards until a
 filter has a fixed size, so every worker gets a whole copy however large the corpus is. Each
 n-gram belongs to one segment of the filter by its hash, so segments are counted and filled in
 parallel; where a segment would get too full, it leaves out its rarest level first. Such a
-segment is also stored with all its levels, in as many bits as these need. N-grams that the workers'
+segment is also stored with all its levels, in the bits that it would have in a copy without a limit, so either
+way as many absent n-grams seem present and a text's score is the same. N-grams that the workers'
 copy leaves open are looked up there, where all questions to a segment meet it.
 
 Beside the model's score stands an exact one: unigrams with one added to every count. Its most frequent words are
@@ -136,17 +137,20 @@ def places(gram: np.ndarray, level: int, bits: int, probe: int) -> np.ndarray:
     return ((x >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
 
 
-def least_level(level: np.ndarray, bits: int) -> int:
-    """The lowest level that a segment has room for together with all higher ones."""
+def least_level(level: np.ndarray, bits: int, ample: int) -> int:
+    """The lowest level that a segment has room for together with all higher ones.
+
+    ``ample`` bits hold all levels; fewer have to be no fuller than those.
+    """
     entries = np.bincount(level, level, minlength=2)
-    room = np.cumsum(entries[::-1])[::-1] * BITS_PER_ENTRY <= bits
+    room = np.cumsum(entries[::-1])[::-1] * ample <= entries.sum() * bits
     return int(np.argmax(room[1:])) + 1 if room[1:].any() else len(room)
 
 
-def fill_segment(gram: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
+def fill_segment(gram: np.ndarray, counts: np.ndarray, bits: int, ample: int | None = None) -> bytes:
     """A segment's bits. Whole levels go in, the most frequent first, as long as there is room."""
     level = levels(counts)
-    least = least_level(level, bits)
+    least = least_level(level, bits, ample or BITS_PER_ENTRY * int(level.sum()))
     filled = np.zeros(bits, bool)
     for q in range(1, level.max(initial=0) + 1):
         for probe in range(PROBES):
@@ -242,15 +246,16 @@ def learn_model(docs: DataFrame, max_bits: int = MAX_BITS) -> Model:
     n_texts = (counts.where(F.col("token") == F.lit(END)).select("n").first() or [0])[0]
     segments = max(1, -(-total // SEGMENT_TOKENS))
     # Room for each token's word and pair, unless the filter would get larger than a worker may hold.
-    size = max(64, min(max_bits, 2 * BITS_PER_ENTRY * total) // segments // 8 * 8)
+    ample = max(64, 2 * BITS_PER_ENTRY * total // segments // 8 * 8)
+    size = max(64, min(max_bits // segments // 8 * 8, ample))
     schema = pa.schema([("segment", pa.int64()), ("gram", pa.binary()), ("counts", pa.binary())])
 
     def filled(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         gram, sums = merged(np.frombuffer(b"".join(group["gram"]), np.uint64), np.frombuffer(b"".join(group["counts"]), np.uint64))
         level = levels(sums)
-        least = least_level(level, size)
-        whole = fill_segment(gram, sums, BITS_PER_ENTRY * int(level.sum())) if least > 1 else None
-        return pd.DataFrame({"segment": [key[0]], "bits": [fill_segment(gram, sums, size)], "least": [least if least > 1 else 0], "whole": [whole]})
+        least = least_level(level, size, ample)
+        whole = fill_segment(gram, sums, ample, ample) if least > 1 else None
+        return pd.DataFrame({"segment": [key[0]], "bits": [fill_segment(gram, sums, size, ample)], "least": [least if least > 1 else 0], "whole": [whole]})
 
     blocks = texts.mapInArrow(lambda b: in_batches(_gram_blocks(b, segments), schema), "segment long, gram binary, counts binary")
     filters = staged(blocks.groupBy("segment").applyInPandas(filled, "segment long, bits binary, least int, whole binary"))
@@ -329,7 +334,7 @@ def score_texts(docs: DataFrame, model: Model, common_words: int = COMMON_WORDS)
 
     base_score adds one to every exact count. score mixes what the filter says of each
     word and of its pair with the word before. Null texts count as empty: one end.
-    Rows that repeat a doc_id are scored each on its own. Only doc_id and text are read.
+    Rows that repeat a doc_id are scored each on its own. An empty table gives an empty result. Only doc_id and text are read.
     """
     shared = docs.sparkSession.sparkContext.broadcast((common_counts(model.counts, common_words), model.bits))  # both of bounded size
     segments, texts, size = model.segments, model.texts, model.total + model.distinct + 1

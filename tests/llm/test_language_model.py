@@ -79,6 +79,18 @@ def test_scores_stay_when_the_shared_copy_is_small(spark, monkeypatch):
         assert [r[4] for r in found] == pytest.approx([r[4] for r in wanted], rel=0.01, abs=log10(2))
 
 
+def test_texts_not_learnt_from_score_alike_on_both_paths(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 50_000)
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    train, new = docs.where("doc_id % 4 != 0"), docs.where("doc_id % 4 = 0")
+    ample, small = learn_model(train), learn_model(train, 1 << 18)
+    assert small.segments > 3 and small.least.all() and not ample.least.any()
+    found, wanted = ({r.doc_id: (r.score, r.n_tokens) for r in score_texts(new, m).collect()} for m in (small, ample))
+    tokens = sum(n for _, n in wanted.values())
+    assert abs(sum(found[i][0] - wanted[i][0] for i in wanted)) < 0.001 * tokens
+    assert all(found[i][0] == pytest.approx(s, rel=0.01, abs=log10(2)) for i, (s, _) in wanted.items())
+
+
 def test_base_scores_and_odd_rows(spark):
     texts = [None, "", "a b a", "A  b\tc", "zz é É", "a " * 500_000, "a b a"]
     docs = spark.createDataFrame([(i if i != 4 else None, t, i) for i, t in enumerate(texts)], "doc_id long, text string, score int")

@@ -2,6 +2,7 @@
 
 ``register_views`` publishes the views as temporary views of the session so
 SQL users can query them by name; each view is also a plain function.
+``register_procedures`` does the same for the procedures, as table functions with arguments.
 """
 
 from __future__ import annotations
@@ -106,3 +107,50 @@ def register_views(spark: SparkSession, source: str | Warehouse) -> list[str]:
         fn.over(wh).createOrReplaceTempView(name)
         names.append(name)
     return names
+
+
+#: Table functions over the temporary views named in ``register_procedures``. A caller may take the arguments from
+#: another table, so the limit is a condition on the position and not a LIMIT clause.
+PROCEDURES = {
+    "sp_top_states": """
+CREATE OR REPLACE TEMPORARY FUNCTION sp_top_states(year INT, quarter INT, `limit` INT)
+RETURNS TABLE (state_display STRING, txn_amount DECIMAL(30,2), txn_count BIGINT)
+RETURN SELECT state_display, txn_amount, txn_count FROM (
+  SELECT *, row_number() OVER (ORDER BY txn_amount DESC, state_display) AS position
+  FROM state_period_totals t WHERE t.year = sp_top_states.year AND t.quarter = sp_top_states.quarter
+) WHERE position <= sp_top_states.`limit`
+""",
+    "sp_yoy_growth": """
+CREATE OR REPLACE TEMPORARY FUNCTION sp_yoy_growth()
+RETURNS TABLE (year INT, txn_amount DECIMAL(30,2), prev_year DECIMAL(30,2), yoy_pct DOUBLE)
+RETURN SELECT * FROM year_over_year
+""",
+}
+
+
+def register_procedures(spark: SparkSession, source: str | Warehouse) -> list[str]:
+    """Let SQL users of the session call the procedures: ``SELECT * FROM sp_top_states(2023, 4, 10)``.
+
+    All arguments are required. Returns the procedures' names.
+    """
+    wh = as_warehouse(spark, source)
+    totals = by_display(wh, wh.txn, ["txn_amount", "txn_count"], keys=("year", "quarter", "state_display"), fact_keys=("year", "quarter"))
+    totals.createOrReplaceTempView("state_period_totals")
+    sp_yoy_growth.over(wh).createOrReplaceTempView("year_over_year")
+    for statement in PROCEDURES.values():
+        spark.sql(statement)
+    return list(PROCEDURES)
+
+
+#: The procedure called once for each period of the transaction facts, with positions from 1.
+TOP_STATES_OF_EVERY_PERIOD = """
+SELECT year, quarter, row_number() OVER (PARTITION BY year, quarter ORDER BY txn_amount DESC, state_display) AS position,
+       state_display, txn_amount, txn_count
+FROM (SELECT DISTINCT year, quarter FROM state_period_totals), LATERAL sp_top_states(year, quarter, 10)
+"""
+
+
+def sql_procedures(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """The ten leading states of every period, asked for in SQL through the stored procedure."""
+    register_procedures(spark, source)
+    return shape(spark.sql(TOP_STATES_OF_EVERY_PERIOD), f"year int, quarter int, position int, state_display string, txn_amount {AMT}, txn_count bigint")

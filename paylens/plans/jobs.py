@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from paylens.plans import load
 from paylens.plans.common import shape
-from paylens.plans.quality import gate, verdict
+from paylens.plans.quality import gate, verdict, watched
 from paylens.schemas import FACTS, TABLES, schema_of
 from paylens.session import checkpoint_dir
 from paylens.sources import documents, sinks
@@ -69,32 +69,37 @@ def stage_chosen_documents(spark: SparkSession, source_dir: str, out_dir: str) -
     return paths
 
 
-def build_tables(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, str]:
+def build_tables(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, dict[str, int]]:
     """Write all twelve tables (empty ones included) under ``out_dir``.
 
     Facts are laid out by period (partitioned by year and quarter, rows ordered
     by state), so period filters on the published warehouse read only the
-    matching folders.
+    matching folders. Returns what each write counted for the quality rules; ``n`` is its number of rows.
     """
     documents.enable_lenient_json(spark)
     chosen = stage_chosen_documents(spark, source_dir, out_dir)
     paths = {t: f"{out_dir}/{t}" for t in TABLES}
+    counts: dict[str, Observation] = {}
+
+    def counted(df: DataFrame, table: str) -> DataFrame:
+        df, counts[table] = watched(df, table)
+        return df
 
     def fact_task(fact: str) -> Callable[[], None]:
         def run() -> None:
             docs = spark.read.parquet(chosen[load.FACT_LISTING[fact]])
-            sinks.write_period_ordered(load.FACT_BUILDERS[fact](docs), paths[fact])
+            sinks.write_period_ordered(counted(load.FACT_BUILDERS[fact](docs), fact), paths[fact])
 
         return run
 
     def dim_state_task() -> None:
         registry = spark.read.parquet(f"{source_dir.rstrip('/')}/state_registry.parquet")
-        sinks.write_table(load.dim_state(registry), paths["dim_state"])
+        sinks.write_table(counted(load.dim_state(registry), "dim_state"), paths["dim_state"])
 
     run_concurrently(spark, [fact_task(f) for f in FACTS] + [dim_state_task])
     txn = spark.read.schema(schema_of("agg_transaction")).parquet(paths["agg_transaction"])
-    sinks.write_table(load.dim_date(txn), paths["dim_date"])
-    return paths
+    sinks.write_table(counted(load.dim_date(txn), "dim_date"), paths["dim_date"])
+    return {t: counts[t].get for t in TABLES}
 
 
 def load_version(
@@ -102,8 +107,8 @@ def load_version(
 ) -> tuple[DataFrame, DataFrame]:
     """Whole load: raw listings to the twelve tables, gated, then published.
 
-    The tables are written to a new version folder, the quality gate runs on
-    them and its rows are stored beside them, and only then is the version
+    The tables are written to a new version folder, the quality gate judges
+    them, mostly by what the writes counted, its rows are stored beside them, and only then is the version
     published (as a whole, by one manifest row). With ``require_pass`` a failed
     gate leaves the previous version current. Re-running on the same input
     writes the same tables. Returns one row per table with its written row
@@ -112,14 +117,13 @@ def load_version(
     root = (warehouse_dir or default_output(spark, "warehouse")).rstrip("/")
     version = sinks.new_version()
     vdir = f"{root}/versions/{version}"
-    paths = build_tables(spark, source_dir, vdir)
-    wh = Warehouse.open(spark, vdir)
-    sinks.write_table(gate(wh), f"{vdir}/_quality", partitions=1)
+    counts = build_tables(spark, source_dir, vdir)
+    sinks.write_table(gate(Warehouse.open(spark, vdir), counts), f"{vdir}/_quality", partitions=1)
     judged = verdict(spark.read.parquet(f"{vdir}/_quality"))
     passed = bool(judged.first()["all_passed"])
     if passed or not require_pass:
         sinks.publish(spark, root, version, passed)
-    return shape(sinks.row_counts(spark, paths), REPORT_DDL), judged
+    return spark.createDataFrame([(t, c["n"]) for t, c in counts.items()], REPORT_DDL), judged
 
 
 def ingest_warehouse(

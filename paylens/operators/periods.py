@@ -31,6 +31,8 @@ def latest_period_value(df: DataFrame, grain: str = "quarter") -> Column:
 
 def latest_period(df: DataFrame, grain: str = "quarter") -> DataFrame:
     """Rows of the latest quarter (compared as a pair) or of the latest year."""
+    if grain not in ("quarter", "year"):
+        raise ValueError(f"grain must be quarter or year, not {grain!r}")
     if grain == "year":
         return df.where(F.col("year") == latest_period_value(df, "year"))
     return df.where(F.struct("year", "quarter") == latest_period_value(df, "quarter"))

@@ -422,17 +422,19 @@ def latest_user_totals(wh: Warehouse) -> DataFrame:
 
 
 @query
-def top_user_states(wh: Warehouse, n: int = 10) -> DataFrame:
-    """The n states with the most registered users summed over U's latest year."""
-    per = by_display(wh, periods.latest_period(wh.users, "year"), ["registered_users"])
+def top_user_states(wh: Warehouse, n: int = 10, grain: str = "year") -> DataFrame:
+    """The n states with the most registered users summed over U's latest year.
+
+    Users are a stock, so the sum over a year counts them once a quarter; ``grain="quarter"`` takes the latest quarter alone."""
+    per = by_display(wh, periods.latest_period(wh.users, grain), ["registered_users"])
     top = ranking.top_k(per, n, [F.desc("registered_users"), F.asc("state_display")])
     return shape(top, "state_display string, registered_users bigint")
 
 
 @query
-def brand_share(wh: Warehouse) -> DataFrame:
-    """Device-brand shares of users in D's latest year."""
-    latest = periods.latest_period(wh.devices, "year")
+def brand_share(wh: Warehouse, grain: str = "year") -> DataFrame:
+    """Device-brand shares of users in D's latest year, or in its latest quarter with ``grain="quarter"``."""
+    latest = periods.latest_period(wh.devices, grain)
     per = latest.groupBy("brand").agg(F.sum("user_count").alias("users"))
     out = per.withColumn("pct", pct(F.col("users"), total(latest, "user_count"), 2))
     return shape(out, "brand string, users bigint, pct double")
@@ -448,10 +450,10 @@ def state_engagement(wh: Warehouse, n: int = 10) -> DataFrame:
 
 
 @query
-def state_txn_per_user(wh: Warehouse, n: int = 15) -> DataFrame:
-    """All-time transactions per registered user of U's latest year, per state."""
+def state_txn_per_user(wh: Warehouse, n: int = 15, grain: str = "year") -> DataFrame:
+    """All-time transactions per registered user of U's latest year (or, by ``grain``, latest quarter), per state."""
     c = state_totals(wh.txn, F.sum("txn_count").alias("c"))
-    ru = state_totals(periods.latest_period(wh.users, "year"), F.sum("registered_users").alias("ru"))
+    ru = state_totals(periods.latest_period(wh.users, grain), F.sum("registered_users").alias("ru"))
     both = joined_states(wh, c.join(ru, "state"))
     both = both.withColumn("txn_per_user", F.round(ratio(F.col("c"), F.col("ru")), 1))
     top = ranking.top_k(both, n, [F.desc_nulls_last("txn_per_user"), F.asc("state_display")])

@@ -14,7 +14,7 @@ from paylens.functions.numeric import growth_pct, pct, ratio
 from paylens.operators import periods, ranking
 from paylens.operators.shares import total
 from paylens.plans.common import by_display, shape
-from paylens.warehouse import Warehouse, query
+from paylens.warehouse import Warehouse, query, staged_query
 
 AMT = "decimal(30,2)"
 
@@ -23,7 +23,7 @@ def _f(df: DataFrame, year: int | None, quarter: int | None) -> DataFrame:
     return periods.period_filter(df, year, quarter)
 
 
-@query
+@staged_query
 def kpi_summary(wh: Warehouse, year: int | None = None, quarter: int | None = None) -> DataFrame:
     """Headline KPI row. Transaction and insurance figures follow the filters;
     user figures always come from the latest quarter of agg_user. Every null or
@@ -198,7 +198,7 @@ def available_periods(wh: Warehouse) -> DataFrame:
     return shape(years.unionByName(quarters).distinct(), "kind string, value int")
 
 
-@query
+@staged_query
 def kpi_ratios(wh: Warehouse, year: int | None = None, quarter: int | None = None) -> DataFrame:
     """Opens per user and premium per policy from the KPI row; 0 on a zero denominator."""
     k = kpi_summary.over(wh, year=year, quarter=quarter)

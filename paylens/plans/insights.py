@@ -10,7 +10,7 @@ from paylens.operators import periods, ranking
 from paylens.operators.shares import pivot_sum, total
 from paylens.plans.catalog import first_last_year_shares, national_years
 from paylens.plans.common import by_display, joined_states, shape, state_totals
-from paylens.warehouse import Warehouse, query
+from paylens.warehouse import Warehouse, query, staged_query
 
 AMT = "decimal(30,2)"
 
@@ -144,7 +144,7 @@ def hotspot_overlap(wh: Warehouse, n: int = 20) -> DataFrame:
     return shape(out, "pincode string, value_rank int, user_rank int")
 
 
-@query
+@staged_query
 def brand_share_drift(wh: Warehouse) -> DataFrame:
     """Change in each device brand's user share from D's first to its last year."""
     y0, y1 = periods.first_last_year(wh.devices)

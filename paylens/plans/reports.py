@@ -17,7 +17,7 @@ from paylens.operators import periods, ranking
 from paylens.operators.shares import total
 from paylens.plans.catalog import first_last_year_shares, national_quarters, national_years
 from paylens.plans.common import by_display, shape
-from paylens.warehouse import Warehouse, query
+from paylens.warehouse import Warehouse, query, staged_query
 
 AMT = "decimal(30,2)"
 
@@ -246,7 +246,7 @@ def _label(metric: F.Column, value: F.Column) -> F.Column:
     )
 
 
-@query
+@staged_query
 def report_kpi_table(wh: Warehouse) -> DataFrame:
     """The report's figures as one long table: section, metric, value (double)
     and a readable display string."""

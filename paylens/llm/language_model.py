@@ -5,8 +5,8 @@ as (n-gram, 1) to (n-gram, q); its count is read back by probing upwards until a
 filter has a fixed size, so every worker gets a whole copy however large the corpus is. Each
 n-gram belongs to one segment of the filter by its hash, so segments are counted and filled in
 parallel; where a segment would get too full, it leaves out its rarest level first. Such a
-segment is also stored with all its levels, in the bits that it would have in a copy without a limit, so either
-way as many absent n-grams seem present and a text's score is the same. N-grams that the workers'
+segment is also stored with all its levels. A segment with all levels has the same bits in either place, as many as its
+entries need, so a text's score doesn't depend on where they are read. N-grams that the workers'
 copy leaves open are looked up there, where all questions to a segment meet it.
 
 Beside the model's score stands an exact one: unigrams with one added to every count. Its most frequent words are
@@ -131,26 +131,23 @@ def count_of(level: np.ndarray) -> np.ndarray:
     return np.where(level > 0, (3 * 2.0 ** (level - 1) - 1) / 2, 0.0)
 
 
-def places(gram: np.ndarray, level: int, bits: int, probe: int) -> np.ndarray:
+def places(gram: np.ndarray, level: int, bits: int | np.ndarray, probe: int) -> np.ndarray:
     """Where a probe of (n-gram, level) falls in its segment of so many bits, under 2**32."""
     x = mixed(gram + np.uint64((level * PROBES + probe) * int(ODD) % 2**64))
     return ((x >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
 
 
-def least_level(level: np.ndarray, bits: int, ample: int) -> int:
-    """The lowest level that a segment has room for together with all higher ones.
-
-    ``ample`` bits hold all levels; fewer have to be no fuller than those.
-    """
+def least_level(level: np.ndarray, bits: int) -> int:
+    """The lowest level that a segment has room for together with all higher ones."""
     entries = np.bincount(level, level, minlength=2)
-    room = np.cumsum(entries[::-1])[::-1] * ample <= entries.sum() * bits
+    room = np.cumsum(entries[::-1])[::-1] * BITS_PER_ENTRY <= bits
     return int(np.argmax(room[1:])) + 1 if room[1:].any() else len(room)
 
 
-def fill_segment(gram: np.ndarray, counts: np.ndarray, bits: int, ample: int | None = None) -> bytes:
+def fill_segment(gram: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
     """A segment's bits. Whole levels go in, the most frequent first, as long as there is room."""
     level = levels(counts)
-    least = least_level(level, bits, ample or BITS_PER_ENTRY * int(level.sum()))
+    least = least_level(level, bits)
     filled = np.zeros(bits, bool)
     for q in range(1, level.max(initial=0) + 1):
         for probe in range(PROBES):
@@ -168,14 +165,17 @@ def runs(x: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)
 
 
-def read_levels(bits: np.ndarray, segments: int, gram: np.ndarray) -> np.ndarray:
-    """The level of each n-gram in a filter, 0 if it isn't there: probed upwards until a bit is missing."""
-    size = len(bits) * 8 // segments
-    base = segment_of(gram, segments) * size
+def read_levels(bits: np.ndarray, starts: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """The level of each n-gram in a filter, 0 if it isn't there: probed upwards until a bit is missing.
+
+    ``starts`` has the first byte of each segment, and the end of the last.
+    """
+    segment = segment_of(gram, len(starts) - 1)
+    base, size = starts[segment] * 8, np.diff(starts)[segment].astype(np.uint64) * np.uint64(8)
     found, ahead, level = np.zeros(len(gram), np.int64), np.arange(len(gram)), 1
     while len(ahead) and level < 64:
         for probe in range(PROBES):  # what misses a bit is not looked up further
-            at = base[ahead] + places(gram[ahead], level, size, probe)
+            at = base[ahead] + places(gram[ahead], level, size[ahead], probe)
             ahead = ahead[bits[at >> 3] & LEFT_BIT[at & 7] != 0]
         found[ahead] = level
         level += 1
@@ -185,7 +185,7 @@ def read_levels(bits: np.ndarray, segments: int, gram: np.ndarray) -> np.ndarray
 class Model(NamedTuple):
     """Exact counts of all tokens as a table, their sum and number, and the filter.
 
-    ``least`` has the lowest level that each segment of ``bits`` holds, 0 where it holds
+    ``starts`` has the first byte of each segment of ``bits`` and the end, ``least`` the lowest level that it holds, 0 where it holds
     all. ``whole`` has the other segments with all levels, as (segment, whole).
     """
 
@@ -194,7 +194,7 @@ class Model(NamedTuple):
     distinct: int
     texts: int
     bits: np.ndarray
-    segments: int
+    starts: np.ndarray
     least: np.ndarray
     whole: DataFrame
 
@@ -245,25 +245,25 @@ def learn_model(docs: DataFrame, max_bits: int = MAX_BITS) -> Model:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_texts = (counts.where(F.col("token") == F.lit(END)).select("n").first() or [0])[0]
     segments = max(1, -(-total // SEGMENT_TOKENS))
-    # Room for each token's word and pair, unless the filter would get larger than a worker may hold.
-    ample = max(64, 2 * BITS_PER_ENTRY * total // segments // 8 * 8)
-    size = max(64, min(max_bits // segments // 8 * 8, ample))
+    most = max(64, max_bits // segments // 8 * 8)  # bits of a segment in the workers' copy
     schema = pa.schema([("segment", pa.int64()), ("gram", pa.binary()), ("counts", pa.binary())])
 
     def filled(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         gram, sums = merged(np.frombuffer(b"".join(group["gram"]), np.uint64), np.frombuffer(b"".join(group["counts"]), np.uint64))
         level = levels(sums)
-        least = least_level(level, size, ample)
-        whole = fill_segment(gram, sums, ample, ample) if least > 1 else None
-        return pd.DataFrame({"segment": [key[0]], "bits": [fill_segment(gram, sums, size, ample)], "least": [least if least > 1 else 0], "whole": [whole]})
+        whole = fill_segment(gram, sums, max(64, -(-BITS_PER_ENTRY * int(level.sum()) // 8) * 8))
+        if len(whole) * 8 <= most:
+            return pd.DataFrame({"segment": [key[0]], "bits": [whole], "least": [0], "whole": [None]})
+        return pd.DataFrame({"segment": [key[0]], "bits": [fill_segment(gram, sums, most)], "least": [least_level(level, most)], "whole": [whole]})
 
     blocks = texts.mapInArrow(lambda b: in_batches(_gram_blocks(b, segments), schema), "segment long, gram binary, counts binary")
     filters = staged(blocks.groupBy("segment").applyInPandas(filled, "segment long, bits binary, least int, whole binary"))
-    bits, least = np.zeros((segments, size // 8), np.uint8), np.zeros(segments, np.int64)
+    bits, least = [bytes(8)] * segments, np.zeros(segments, np.int64)
     for r in filters.select("segment", "bits", "least").toLocalIterator():  # max_bits in all
-        bits[r.segment], least[r.segment] = np.frombuffer(r.bits, np.uint8), r.least
+        bits[r.segment], least[r.segment] = bytes(r.bits), r.least
+    starts = np.cumsum([0, *map(len, bits)])
     whole = filters.where("least > 0").select("segment", "whole")
-    return Model(counts, int(total), int(distinct), int(n_texts), bits.ravel(), segments, least, whole)
+    return Model(counts, int(total), int(distinct), int(n_texts), np.frombuffer(b"".join(bits), np.uint8), starts, least, whole)
 
 
 def common_counts(counts: DataFrame, most: int) -> dict[bytes, int]:
@@ -283,12 +283,12 @@ def common_counts(counts: DataFrame, most: int) -> dict[bytes, int]:
     return dict(zip(taken["token"].to_pylist(), taken["n"].to_pylist(), strict=True))
 
 
-def _questions(batches: Iterable[pa.RecordBatch], bits: np.ndarray, least: np.ndarray) -> Iterator[tuple]:
+def _questions(batches: Iterable[pa.RecordBatch], bits: np.ndarray, starts: np.ndarray, least: np.ndarray) -> Iterator[tuple]:
     """Every chunk with the levels that the workers' copy tells, and its other n-grams by segment."""
     row = TaskContext.get().partitionId() << 33
     for chunk in chunks(batches):
         gram = chunk.grams()
-        level = read_levels(bits, len(least), gram)
+        level = read_levels(bits, starts, gram)
         still = level < least[segment_of(gram, len(least))]
         level[still] = OPEN
         asked = np.unique(gram[still])
@@ -308,7 +308,7 @@ def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             if rows[a] is None:
                 bits, a = np.frombuffer(content[a].as_py(), np.uint8), a + 1
             asked = content[a:b].to_pylist()
-            found = read_levels(bits, 1, np.frombuffer(b"".join(asked), np.uint64)).astype(np.uint8).tobytes()
+            found = read_levels(bits, np.array([0, len(bits)]), np.frombuffer(b"".join(asked), np.uint64)).astype(np.uint8).tobytes()
             end = 0
             for row, grams_asked in zip(rows[a:b], asked, strict=True):
                 start, end = end, end + len(grams_asked) // 8
@@ -317,9 +317,9 @@ def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _with_all_levels(texts: DataFrame, model: Model, copy: Callable[[], np.ndarray]) -> DataFrame:
     """Chunks of (id, text) rows with ``found``: the levels of their open n-grams, by segment."""
-    least = model.least
+    starts, least = model.starts, model.least
     asked = staged(texts.mapInArrow(
-        lambda b: in_batches(_questions(b, copy(), least), ASKED),
+        lambda b: in_batches(_questions(b, copy(), starts, least), ASKED),
         "row long, segment long, grams binary, ids array<long>, lengths binary, tokens binary, words array<binary>, levels binary",
     ))
     segments = model.whole.select(F.lit(None).cast("long").alias("row"), "segment", F.col("whole").alias("grams"))
@@ -337,7 +337,7 @@ def score_texts(docs: DataFrame, model: Model, common_words: int = COMMON_WORDS)
     Rows that repeat a doc_id are scored each on its own. An empty table gives an empty result. Only doc_id and text are read.
     """
     shared = docs.sparkSession.sparkContext.broadcast((common_counts(model.counts, common_words), model.bits))  # both of bounded size
-    segments, texts, size = model.segments, model.texts, model.total + model.distinct + 1
+    starts, texts, size = model.starts, model.texts, model.total + model.distinct + 1
 
     def scored(chunk: Chunk, level: np.ndarray, row: int) -> Iterator[pa.RecordBatch]:
         common = shared.value[0]
@@ -364,7 +364,7 @@ def score_texts(docs: DataFrame, model: Model, common_words: int = COMMON_WORDS)
     def at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for chunk in chunks(batches):
-            yield from scored(chunk, read_levels(shared.value[1], segments, chunk.grams()), row)
+            yield from scored(chunk, read_levels(shared.value[1], starts, chunk.grams()), row)
             row += len(chunk.ids)
 
     def after_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,7 +89,9 @@ def test_texts_not_learnt_from_score_alike_on_both_paths(spark, data_dir, monkey
     tokens = sum(n for _, n in wanted.values())
     # One frequent word that either copy takes for the next level moves the mean by some thousandths.
     assert abs(sum(found[i][0] - wanted[i][0] for i in wanted)) < 0.005 * tokens
-    assert all(found[i][0] == pytest.approx(s, rel=0.01, abs=log10(2)) for i, (s, _) in wanted.items())
+    # Each copy takes one n-gram in forty for more frequent than it is, but not the same ones: short texts differ most.
+    apart = sorted((found[i][0] - s) / abs(s) for i, (s, _) in wanted.items())
+    assert abs(apart[len(apart) // 2]) < 0.002 and -0.02 < apart[0] and apart[-1] < 0.02
 
 
 def test_base_scores_and_odd_rows(spark):

@@ -1,7 +1,7 @@
 """Approximate answers for very large warehouses, each with a stated error bound.
 
-All three are mergeable aggregates: every partition builds a partial sketch or
-partial sum, and only those partials are shuffled.
+All three are mergeable: every partition builds a partial sketch or summary, and
+only those are shuffled.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylens.operators.heavy_hitters import heavy_hitters
 from paylens.plans.common import shape
 from paylens.warehouse import Warehouse, query
 
@@ -16,6 +17,8 @@ from paylens.warehouse import Warehouse, query
 DISTINCT_RSD = 0.01
 # Rank error of the quantile sketch is n / accuracy.
 QUANTILE_ACCURACY = 1000
+# What an estimated sum may lack, as a share of the total.
+HITTER_ERROR = 0.0005
 
 
 @query
@@ -49,12 +52,10 @@ def approx_district_value_quantiles(wh: Warehouse) -> DataFrame:
 
 @query
 def approx_top_pincodes(wh: Warehouse, share: float = 0.001) -> DataFrame:
-    """Pincodes holding at least ``share`` of all top-list value.
+    """Pincodes holding at least ``share`` of all top-list value, and none with under half of that.
 
-    Per-pincode sums are combined map-side, so the shuffle carries one partial
-    sum per pincode and partition; the estimate is therefore exact, which is
-    within any error bound, and the threshold is a scalar over the same sums.
+    Memory is bounded by the share, not by the number of pincodes. An estimate is at most
+    0.05% of all value below the exact sum.
     """
-    per = wh.top_pincodes.groupBy("pincode").agg(F.sum("txn_amount").cast("double").alias("est_amt"))
-    bar = per.agg(F.sum("est_amt")).scalar() * F.lit(share)
-    return shape(per.where(F.col("est_amt") >= bar), "pincode string, est_amt double")
+    found = heavy_hitters(wh.top_pincodes, "pincode", F.col("txn_amount"), share, HITTER_ERROR)
+    return shape(found.withColumnRenamed("weight", "est_amt"), "pincode string, est_amt double")

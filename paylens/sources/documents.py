@@ -15,8 +15,6 @@ Stages, each a lazy DataFrame:
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,53 +63,6 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """List a delivery tree of ``*.json`` files straight from storage, in the
-    listing shape (path, modification_time, length, content plus row identity).
-
-    Zero-byte files are part of it, with empty content and no modification time. Spark's reader leaves
-    them out of its scan but not out of its file index, so they are the indexed files that the scan lacks.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
-        .load(root)
-    )
-    # Only the index writes an empty authority as "//"; the rest of both spellings is alike.
-    bare = F.regexp_replace("path", "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
-    indexed = spark.createDataFrame([(unquote(p),) for p in files.inputFiles()], "path string").select(bare.alias("path"))
-    unread = indexed.join(files.select(bare.alias("path")), "path", "left_anti")
-    empty = unread.select(
-        "path", F.lit(None).cast("timestamp").alias("modificationTime"), F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content")
-    )
-    return files.unionByName(empty).select(
-        "path",
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        "content",
-        F.col("path").alias("src_file"),
-        F.lit(0).cast("bigint").alias("src_row"),
-    )
-
-
-def import_tree(spark: SparkSession, tree: str, out_dir: str) -> None:
-    """Copy the documents of a delivery tree into listings under ``out_dir``, one ``<listing>.parquet`` each.
-
-    Every small file is opened once here; all later steps read the listings. Paths begin with the landing
-    time, so the greatest path is the newest delivery: modification times, which any copy of
-    the tree changes, are left out.
-    """
-    listing_of = F.create_map(*(F.lit(x) for pair in LISTING_OF_SECTION.items() for x in pair))
-    found = locate(read_tree(spark, tree)).select(
-        "path", F.lit(None).cast("timestamp").alias("modification_time"), "length", "content", listing_of[F.col("section")].alias("listing")
-    )
-    found.write.mode("errorifexists").partitionBy("listing").parquet(f"{out_dir}/imported")
-    imported = spark.read.schema(f"{LISTING_SCHEMA}, listing string").parquet(f"{out_dir}/imported")
-    for name in SECTIONS_BY_LISTING:
-        imported.where(F.col("listing") == name).drop("listing").write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
-
-
 def read_listings(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> DataFrame:
     """Union of several listings under ``source_dir`` (``<name>.parquet`` each)."""
     frames = [read_listing(spark, f"{source_dir.rstrip('/')}/{n}.parquet") for n in names]

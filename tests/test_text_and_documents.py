@@ -10,7 +10,7 @@ from paylens.functions.text import clean_district
 from paylens.plans import load
 from paylens.plans.jobs import open_published
 from paylens.plans.tree import load_tree
-from paylens.sources import documents
+from paylens.sources import documents, folders
 
 PREFIX = "landing/20240101T000000Z/feed-000"
 
@@ -108,7 +108,7 @@ def test_read_tree_from_files(spark, scratch):
         with open(f"{folder}.json", "wb") as fh:
             fh.write(body)
         os.utime(f"{folder}.json", (1_700_000_000 if stamp.startswith("202401") else 1_800_000_000,) * 2)
-    docs = documents.choose_latest(spark, documents.read_tree(spark, f"{scratch}/landing"))
+    docs = documents.choose_latest(spark, folders.read_tree(spark, f"{scratch}/landing"))
     rows = [(r.state, r.year, r.quarter, r.category, r.txn_count, str(r.txn_amount)) for r in load.build_fact(docs, "agg_transaction").collect()]
     assert rows == [("s", 2023, 4, "X", 2, "2.50")]
 
@@ -168,3 +168,18 @@ def test_title_case_matches_rule_on_generated_names(spark):
     # left out of the alphabet; the fixed cases above cover them.
     for row in got:
         assert row.t == expected(row.s), row.s
+
+
+def test_tree_is_walked_to_the_last_file(spark, scratch):
+    # Made-up files at several depths, some hidden, some not JSON, one folder empty.
+    wanted = {f"{'x/' * (n % 5)}f{n}.json": b"%d" % n * (n % 4) for n in range(60)}
+    others = ("notes.txt", "_temporary/1.json", "x/.hidden.json", "x/x/list.jsonl")
+    for name, content in (wanted | dict.fromkeys(others, b"other")).items():
+        os.makedirs(os.path.dirname(f"{scratch}/tree/{name}"), exist_ok=True)
+        with open(f"{scratch}/tree/{name}", "wb") as fh:
+            fh.write(content)
+    os.makedirs(f"{scratch}/tree/empty")
+    rows = folders.read_tree(spark, f"{scratch}/tree").collect()
+    assert {r.path.split("/tree/")[1]: bytes(r.content) for r in rows} == wanted
+    assert len(rows) == len(wanted) and all(r.length == len(r.content) and r.modification_time for r in rows)
+    assert folders.read_tree(spark, f"{scratch}/tree/empty").collect() == []

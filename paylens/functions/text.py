@@ -40,3 +40,8 @@ def clean_district(col: Column) -> Column:
     """District name as stored in the warehouse: every lower-case ``" district"``
     removed, outer white space stripped, then title-cased."""
     return title_case(strip_space(F.replace(col, F.lit(" district"), F.lit(""))))
+
+
+def district_entry(col: Column) -> Column:
+    """The district that a stored name stands for: some deliveries spell it with ``" District"`` behind it."""
+    return strip_space(F.regexp_replace(col, r" District\z", ""))

@@ -16,6 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.session import checkpoint_dir
+from paylens.sources.sinks import new_version, write_table
+
+SUMMARY_DDL = "key string, weight double, seen double, missed double"
+
 
 def _summaries(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
     """One task's counters, and a row without a key that has the weight seen and the sum of all cuts."""
@@ -47,8 +52,10 @@ def heavy_hitters(df: DataFrame, key: str, weight: Column, share: float, error:
         raise ValueError("share must be above 0 and at most 1, and error above 0")
     counters = int(np.ceil(1 / min(error, share / 2)))
     rows = df.select(F.col(key).cast("string").alias("key"), F.coalesce(weight.cast("double"), F.lit(0.0)).alias("weight"))
-    found = rows.mapInArrow(lambda batches: _summaries(batches, counters), "key string, weight double, seen double, missed double")
-    sums = found.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("weight", "seen", "missed")))
+    # Written once: both the sums and the total read them, and they are small.
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/paylens/summaries/{new_version()}"
+    write_table(rows.mapInArrow(lambda batches: _summaries(batches, counters), SUMMARY_DDL), path)
+    sums = df.sparkSession.read.schema(SUMMARY_DDL).parquet(path).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("weight", "seen", "missed")))
     # A key may have lost as much as all cuts took. The margin is for rounding.
     bar = sums.agg(F.sum("seen") * F.lit(share * (1 - 1e-9)) - F.sum("missed")).scalar()
     return sums.where((F.col("weight") > 0) & (F.col("weight") >= bar)).select(F.col("key").alias(key), "weight")

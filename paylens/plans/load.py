@@ -71,24 +71,24 @@ def _text(obj: Column, field: str, absent: str | None) -> Column:
     return F.when(raw.isNull(), F.lit(absent)).otherwise(value)
 
 
-def _elements(docs: DataFrame, fact: Fact) -> DataFrame:
-    """One row per element: the file key, ``name`` (null without one), ``item`` and ``held``,
+def _elements(docs: DataFrame, fact: Fact, *kept: str) -> DataFrame:
+    """One row per element: the file key, the columns ``kept``, ``name`` (null without one), ``item`` and ``held``,
     the object with the measures. A null or absent list has no elements."""
     docs = docs.where(F.col("section") == fact.section)
     if fact.listed is None:
-        rows = docs.select(*_K, F.lit(None).cast("string").alias("name"), F.col("payload").alias("item"))
+        rows = docs.select(*_K, *kept, F.lit(None).cast("string").alias("name"), F.col("payload").alias("item"))
     elif fact.keyed:
-        rows = docs.select(*_K, F.explode(F.try_variant_get("payload", f"$.{fact.listed}", "map<string,variant>")).alias("name", "item"))
+        rows = docs.select(*_K, *kept, F.explode(F.try_variant_get("payload", f"$.{fact.listed}", "map<string,variant>")).alias("name", "item"))
     else:
-        rows = docs.select(*_K, F.explode(F.try_variant_get("payload", f"$.{fact.listed}", "array<variant>")).alias("item"))
+        rows = docs.select(*_K, *kept, F.explode(F.try_variant_get("payload", f"$.{fact.listed}", "array<variant>")).alias("item"))
         rows = rows.withColumn("name", _text(F.col("item"), *fact.name[1:]) if fact.name else F.lit(None).cast("string"))
     if fact.name and fact.name[0] == "district":
         rows = rows.withColumn("name", clean_district(F.col("name")))
     return rows.withColumn("held", F.try_variant_get("item", fact.holder, "variant"))
 
 
-def build_fact(docs: DataFrame, table: str) -> DataFrame:
-    """The rows of a fact table, in its declared schema."""
+def build_fact(docs: DataFrame, table: str, *kept: str) -> DataFrame:
+    """The rows of a fact table, in its declared schema, followed by the columns ``kept`` of their documents."""
     fact, types = FACT_SOURCES[table], {f.name: f.dataType.typeName() for f in schema_of(table)}
     measures = [(as_count if types[c] == "long" else as_money)(json_measure(F.col("held"), field)).alias(c) for c, field in fact.measures.items()]
     names = [F.col("name").alias(fact.name[0])] if fact.name else []
@@ -97,7 +97,7 @@ def build_fact(docs: DataFrame, table: str) -> DataFrame:
         absent = F.try_variant_get("item", "$.percentage", "variant").isNull()
         given = F.try_variant_get("item", "$.percentage", "string").try_cast("decimal(38,10)")
         names.append(F.when(absent, F.lit(0)).otherwise(given).try_cast("decimal(8,4)").alias("percentage"))
-    return conform(_elements(docs, fact).select(*_K, *names, *measures).where(keep_clean(*fact.measures)), table)
+    return conform(_elements(docs, fact, *kept).select(*_K, *kept, *names, *measures).where(keep_clean(*fact.measures)), table, *kept)
 
 
 def rejected(docs: DataFrame, table: str) -> DataFrame:

@@ -37,6 +37,6 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(TABLE_DDL[table])
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select and cast ``df`` to the declared columns of ``table``, in order."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(table).fields])
+def conform(df: DataFrame, table: str, *kept: str) -> DataFrame:
+    """Select and cast ``df`` to the declared columns of ``table``, in order, and keep others as they are."""
+    return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(table).fields), *kept)

@@ -2,7 +2,7 @@
 
 Of two labelled documents, the good one shall win: P(a over b) = sigmoid(score a - score b). The score is
 linear in measures of the text's form, so each pair teaches through the difference of
-its measures. The pass mark is the quantile of the scores that leaves out as many documents as are labelled bad.
+its measures. The pass mark is the quantile of the scores of all labelled documents that leaves out as many as are labelled bad.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.common import ID, TEXT, read_table, sampled, text_bytes
+from paylens.llm.common import ID, TEXT, read_table, sampled, staged, text_bytes
 
 #: Labelled documents to learn from, about, where there are more; chosen by hash.
 MAX_EXAMPLES = 20_000
@@ -86,23 +86,49 @@ def _measured(docs: DataFrame) -> Column:
     return measured(text_bytes())
 
 
+def _marked(labels: DataFrame) -> DataFrame:
+    return labels.where(F.col("quality").isin(0, 1) & F.col(ID).isNotNull()).select(ID, F.col("quality").cast("int").alias("good")).distinct()
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
-    """Fit the model to documents with a 0/1 label ``quality``: about ``max_examples`` at most, chosen by a hash of their id."""
-    marked = labels.where(F.col("quality").isin(0, 1) & F.col(ID).isNotNull()).select(ID, F.col("quality").cast("int").alias("good")).distinct()
-    marked = F.broadcast(sampled(marked, ID, max_examples, SEED))  # ids only, and of bounded number
-    rows = docs.select(ID, TEXT).join(marked, ID).select("good", _measured(docs).alias("x")).toPandas()
+    """Fit the model to documents with a 0/1 label ``quality``: about ``max_examples`` at most, chosen by a hash of their id.
+
+    An id that several rows share teaches once, so repeated rows don't add to what comes to the driver.
+    Without labelled documents, all score alike.
+    """
+    marked = F.broadcast(sampled(_marked(labels), ID, max_examples, SEED))  # ids only, and of bounded number
+    measured = docs.select(ID, TEXT).join(marked, ID).select(ID, "good", _measured(docs).alias("x"))
+    rows = measured.groupBy(ID, "good").agg(F.min("x").alias("x")).toPandas()
     return fit_pairs(np.array(rows["x"].tolist(), float).reshape(len(rows), len(measures(b""))), rows["good"].to_numpy() == 1)
 
 
-def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """(doc_id, score, predicted) of every row. Null texts count as empty; only the text is read."""
+def pass_mark(raw: DataFrame, labels: DataFrame) -> float | None:
+    """The quantile of the labelled rows' ``raw`` scores that leaves out as many as are bad; None without both kinds.
+    Its rank is within a ten-thousandth."""
+    judged = raw.join(_marked(labels), ID)
+    good = judged.agg(F.avg("good")).first()[0]
+    return judged.agg(F.percentile_approx("raw", 1 - good, 10_000)).first()[0] if good and good < 1 else None
+
+
+def quality_scores(docs: DataFrame, model: QualityModel, labels: DataFrame | None = None) -> DataFrame:
+    """(doc_id, score, predicted) of every row.
+
+    With ``labels``, the pass mark comes from all labelled rows of ``docs``, otherwise from the examples that
+    the model was fitted to. Null texts count as empty, and repeated rows score alike. Only the text is
+    read. An empty table gives an empty result.
+    """
 
     @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def raw_score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for some in texts:
-            yield pd.Series(model.score(np.array([measures(t) for t in some], float))) if len(some) else pd.Series([], dtype="float64")
-
-    scored = docs.select(F.col(ID).cast("long").alias(ID), score(text_bytes()).alias("score"))
+            yield pd.Series(model.raw(np.array([measures(t) for t in some], float))) if len(some) else pd.Series([], dtype="float64")
+
+    raw, mark = docs.select(F.col(ID).cast("long").alias(ID), raw_score(text_bytes()).alias("raw")), None
+    if labels is not None:
+        raw = staged(raw)  # two numbers a row: no text is read twice
+        mark = pass_mark(raw, labels)
+    short = F.lit((model.pass_mark if mark is None else mark) - log(PASS_SCORE / (1 - PASS_SCORE))) - F.col("raw")
+    scored = raw.select(ID, (1 / (1 + F.exp(F.greatest(F.lit(-500.0), F.least(F.lit(500.0), short))))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
 
 
@@ -114,5 +140,5 @@ def held_out() -> Column:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality of every document, from a model that has not seen the labels of a fifth of them."""
     docs = read_table(spark, source_dir, "documents").select(ID, TEXT)
-    model = learn_quality(docs, read_table(spark, source_dir, "labels").where(~held_out()))
-    return quality_scores(docs, model).select(ID, held_out().alias("held_out"), "score", "predicted")
+    labels = read_table(spark, source_dir, "labels").where(~held_out())
+    return quality_scores(docs, learn_quality(docs, labels), labels).select(ID, held_out().alias("held_out"), "score", "predicted")

@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from paylens.llm.quality import document_quality, fit_pairs, learn_quality, measures, quality_scores
+from paylens.llm.quality import document_quality, fit_pairs, learn_quality, measures, pass_mark, quality_scores
 from paylens.llm.toxicity import drop_toxic, fit_ordinal, learn_severity, severities
 
 ODD = [(None, "text", 1), (900_001, None, 1), (900_002, "", 1), (900_003, "a b " * 100_000, 1), (900_003, "a b", 1)]
@@ -70,3 +70,21 @@ def test_quality_of_odd_rows(spark, data_dir):
     assert len(scores) == len(ODD) and all(0 <= r.score <= 1 for r in scores)
     assert quality_scores(odd.limit(0), learn_quality(docs, labels.limit(0))).count() == 0
     assert np.isfinite(measures(b"")).all()
+
+
+def test_pass_mark_comes_from_all_labelled_rows(spark):
+    rng = np.random.default_rng(3)
+    raw, good = rng.normal(size=5000), rng.random(5000) < 0.7
+    rows = spark.createDataFrame([(i, float(x)) for i, x in enumerate(raw)], "doc_id long, raw double")
+    labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)] + [(None, 1), (7, None), (90_000, 0)], "doc_id long, quality int")
+    mark = pass_mark(rows, labels)
+    assert abs((raw < mark).sum() - (~good).sum()) <= 2
+    assert pass_mark(rows, labels.where("quality = 1")) is None and pass_mark(rows.limit(0), labels) is None
+
+
+def test_repeated_rows_teach_once(spark):
+    # Made-up texts: one bad document, repeated far more often than all others.
+    rows = [(i, f"Some plain words about topic {i}.") for i in range(20)] + [(i, "$$$ " * i) for i in range(20, 40)] + [(39, "$$$ " * 39)] * 500
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, int(i < 20)) for i in range(40)], "doc_id long, quality int")
+    once, many = learn_quality(docs.distinct(), labels), learn_quality(docs, labels)
+    assert np.allclose(once.centre, many.centre) and np.allclose(once.scale, many.scale)

@@ -30,6 +30,8 @@ MAX_BITS = 4
 SEED = 42
 #: Shingles whose bits are summed at once; longer texts take several turns.
 BLOCK = 1 << 15
+#: Members of a posting list that are compared with each other at most, about; longer lists are split.
+LONGEST_LIST = 20_000
 
 
 def position_triples() -> list[tuple[int, int, int]]:
@@ -96,46 +98,75 @@ def _tree(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
                 rest = rest[~near]
 
 
-def _links(batches: Iterable[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
-    """Near pairs of a partition that is sorted by posting list."""
+def _links(batches: Iterable[pa.RecordBatch], max_bits: int, longest: float) -> Iterator[pa.RecordBatch]:
+    """(one, other, list): near pairs of a partition that is sorted by posting list. The members of lists
+    that grow beyond ``longest`` come back unsearched, each as ``one`` without an ``other``."""
 
-    def pairs(triple: np.ndarray, shared: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-        starts = np.flatnonzero(np.r_[True, (triple[1:] != triple[:-1]) | (shared[1:] != shared[:-1])])
+    def searched(lists: np.ndarray, shared: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.r_[True, (lists[1:] != lists[:-1]) | (shared[1:] != shared[:-1])])
         ends = np.r_[starts[1:], len(prints)]
         several = ends - starts > 1
         found = [x for s, e in zip(starts[several], ends[several], strict=True) for x in _tree(prints[s:e], max_bits)]
         links = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
-        return pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["one", "other"])
+        return pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1]), pa.nulls(len(links), pa.int32())], names=["one", "other", "list"])
+
+    def unsearched(lists: np.ndarray, _: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(prints.view(np.int64)), pa.nulls(len(prints), pa.int64()), pa.array(lists)], names=["one", "other", "list"])
 
     held: list[np.ndarray] = [np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.uint64)]
+    passed_on = None  # the list that has grown too long, while more of it comes
     for batch in filter(len, batches):
         new = [batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint64)]
-        if len(held[0]) and (held[0][-1], held[1][-1]) == (new[0][-1], new[1][-1]):
-            held = [np.concatenate(x) for x in zip(held, new, strict=True)]  # all of one list so far, or nearly
-            continue
+        if passed_on:
+            more = (new[0] == passed_on[0]) & (new[1] == passed_on[1])
+            yield unsearched(*(x[more] for x in new))
+            new = [x[~more] for x in new]
+            if not len(new[0]):
+                continue
+            passed_on = None
         held = [np.concatenate(x) for x in zip(held, new, strict=True)]
-        last = int(np.flatnonzero((held[0] != held[0][-1]) | (held[1] != held[1][-1]))[-1]) + 1 if (held[0][0], held[1][0]) != (held[0][-1], held[1][-1]) else 0
+        last = len(held[0]) - np.count_nonzero((held[0] == held[0][-1]) & (held[1] == held[1][-1]))
         if last:
-            yield pairs(*(x[:last] for x in held))
+            yield searched(*(x[:last] for x in held))
             held = [x[last:] for x in held]
+        if len(held[0]) > longest:
+            yield unsearched(*held)
+            passed_on, held = (held[0][0], held[1][0]), [x[:0] for x in held]
     if len(held[0]):
-        yield pairs(*held)
+        yield searched(*held)
+
+
+def _signed(positions: tuple[int, ...]) -> int:
+    """The mask of these byte positions, as a signed long."""
+    mask = sum(0xFF << 8 * p for p in positions)
+    return mask - 2**64 if mask >= 2**63 else mask
+
 
+def _searched(postings: DataFrame, max_bits: int, longest: float) -> DataFrame:
+    """Near pairs within the lists of ``postings`` (list, shared, fingerprint); see :func:`_links`."""
+    by_list = postings.repartition("list", "shared").sortWithinPartitions("list", "shared")
+    return by_list.mapInArrow(lambda batches: _links(batches, max_bits, longest), "one long, other long, list int")
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs of distinct fingerprints that join all which are linked by at most ``max_bits`` differing bits."""
+
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, longest: int = LONGEST_LIST) -> DataFrame:
+    """Pairs of distinct fingerprints that join all which are linked by at most ``max_bits`` differing bits.
+
+    A posting list with more than about ``longest`` members is split by each further byte position: near
+    fingerprints share at least four, so every near pair meets again in one of the parts.
+    """
     if not 0 <= max_bits <= 4:
         raise ValueError("the index finds fingerprints that differ in at most 4 bits")
-    masks = [sum(0xFF << 8 * p for p in triple) for triple in position_triples()]
-    signed = [m - 2**64 if m >= 2**63 else m for m in masks]
-    lists = F.array(*(F.struct(F.lit(i).alias("triple"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("shared")) for i, m in enumerate(signed)))
-    postings = prints.select("fingerprint", F.explode(lists).alias("list")).select("list.triple", "list.shared", "fingerprint")
-    return (
-        postings.repartition("triple", "shared")
-        .sortWithinPartitions("triple", "shared")
-        .mapInArrow(lambda batches: _links(batches, max_bits), "one long, other long")
-        .distinct()
-    )
+    triples = position_triples()
+    lists = F.array(*(F.struct(F.lit(i).alias("list"), F.col("fingerprint").bitwiseAND(F.lit(_signed(t))).alias("shared")) for i, t in enumerate(triples)))
+    found = staged(_searched(prints.select("fingerprint", F.explode(lists).alias("of")).select("of.list", "of.shared", "fingerprint"), max_bits, longest))
+    links, rest = found.where("other IS NOT NULL").select("one", "other"), found.where("other IS NULL")
+    if not rest.isEmpty():
+        fours = list(combinations(range(8), 4))
+        parts = [(i, n, _signed(four)) for i, t in enumerate(triples) for n, four in enumerate(fours) if set(t) < set(four)]
+        parts = F.broadcast(prints.sparkSession.createDataFrame(parts, "list int, part int, mask long"))  # a hundred rows
+        finer = rest.join(parts, "list").select(F.col("part").alias("list"), F.col("one").bitwiseAND(F.col("mask")).alias("shared"), F.col("one").alias("fingerprint"))
+        links = links.unionByName(_searched(finer, max_bits, float("inf")).select("one", "other"))
+    return links.distinct()
 
 
 def _with_first(marked: DataFrame, rank: Column, max_bits: int) -> DataFrame:

@@ -2,10 +2,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 import xxhash
 
+from paylens.llm.common import staged
 from paylens.llm.components import connected_components
-from paylens.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, near_duplicates, near_links, position_triples
+from paylens.llm.simhash import _links, drop_near_duplicates, fingerprint, near_duplicate_groups, near_duplicates, near_links, position_triples
 
 
 def plain_fingerprint(text):
@@ -41,7 +44,8 @@ def test_fingerprint_equals_the_plain_sum():
         assert fingerprint(text.encode()) == plain_fingerprint(text)
 
 
-def test_links_join_what_all_near_pairs_join(spark):
+@pytest.mark.parametrize("longest, batch", [(20_000, 10_000), (5, 7)])
+def test_links_join_what_all_near_pairs_join(spark, longest, batch):
     rng = np.random.default_rng(1)
     values = list(rng.integers(0, 2**63, 40))
     for v in values[:10]:
@@ -50,7 +54,9 @@ def test_links_join_what_all_near_pairs_join(spark):
                 v = v ^ (1 << int(bit))
             values.append(v)
     values = sorted({int(v) for v in values} | {0, 1, 2**63 - 1, -1, -2})
-    links = near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    links = staged(near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), longest=longest))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     bits = lambda a, b: ((a ^ b) & (2**64 - 1)).bit_count()
     assert all(0 < bits(r.one, r.other) <= 4 for r in links.collect())
     found = {r.node: r.component for r in connected_components(links, "one", "other").collect()}
@@ -58,6 +64,15 @@ def test_links_join_what_all_near_pairs_join(spark):
     assert {v: found.get(v, v) for v in values} == wanted
 
 
+def test_long_lists_are_passed_on_whole():
+    # Lists of 3, 100 and 2 members, in batches of 10.
+    rows = [(0, 1, n) for n in range(3)] + [(0, 2, n << 20) for n in range(100)] + [(1, 2, n) for n in range(2)]
+    batches = [pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 10]), (pa.int32(), pa.int64(), pa.int64()))], names=["l", "s", "f"]) for i in range(0, len(rows), 10)]
+    out = pa.Table.from_batches(_links(batches, 4, 15)).to_pylist()
+    assert sorted(r["one"] for r in out if r["other"] is None) == [n << 20 for n in range(100)]
+    assert {(r["one"], r["other"]) for r in out if r["other"] is not None} == {(0, 1), (0, 2)}
+
+
 def test_components_of_chains_hubs_and_empty_links(spark):
     chain = [(i, i + 1) for i in range(60)]
     hub = [(1000, 1000 + i) for i in range(200)] + [(1000, 1000), (None, 7), (7, None)]

@@ -139,6 +139,34 @@ def test_tree_load_counts_zero_byte_files_and_ignores_others(spark, data_dir, sc
     assert [r.state for r in open_published(spark, f"{scratch}/wh").txn.collect()] == ["a-&-b"]
 
 
+def test_trees_in_portions_load_as_one(spark, data_dir, scratch):
+    # Made-up deliveries of one file: the newest lies in the first tree, which is gone when the second is written.
+    body = '{"data": {"transactionData": [{"name": "X", "paymentInstruments": [{"count": %d, "amount": 1.5}]}]}}'
+
+    def portions():
+        for tree, stamp, count in (("b", "20240301T000000Z", 3), ("c", "20240101T000000Z", 1), ("a", "20240201T000000Z", 2)):
+            file = f"{scratch}/{tree}/{stamp}/aggregated/transaction/country/india/state/s/2023/4.json"
+            os.makedirs(os.path.dirname(file))
+            with open(file, "w") as fh:
+                fh.write(body % count)
+            yield [f"{scratch}/{tree}"]
+            os.remove(file)
+
+    report = {r.table_name: tuple(r)[1:] for r in load_tree(spark, portions(), f"{data_dir}/sf0.001/state_registry.parquet", f"{scratch}/wh").collect()}
+    assert report["agg_transaction"] == (3, 3, 0, 1, 3, Decimal("1.50"))
+
+
+def test_walk_leaves_many_folders_to_the_next_round(spark, scratch):
+    # Made-up files: more folders side by side than one task keeps waiting, with files at two depths.
+    wanted = {f"{n}/{'x/' * (n % 2)}f.json" for n in range(150)}
+    for name in wanted:
+        os.makedirs(os.path.dirname(f"{scratch}/tree/{name}"))
+        open(f"{scratch}/tree/{name}", "w").close()
+    found = folders.list_trees(spark, [f"{scratch}/tree"], f"{scratch}/walk").collect()
+    assert sorted(r.path for r in found) == sorted(wanted)
+    assert len(os.listdir(f"{scratch}/walk")) == 2
+
+
 def test_title_case_matches_rule_on_generated_names(spark):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st

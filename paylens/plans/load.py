@@ -90,14 +90,18 @@ def _elements(docs: DataFrame, fact: Fact, *kept: str) -> DataFrame:
 def build_fact(docs: DataFrame, table: str, *kept: str) -> DataFrame:
     """The rows of a fact table, in its declared schema, followed by the columns ``kept`` of their documents."""
     fact, types = FACT_SOURCES[table], {f.name: f.dataType.typeName() for f in schema_of(table)}
-    measures = [(as_count if types[c] == "long" else as_money)(json_measure(F.col("held"), field)).alias(c) for c, field in fact.measures.items()]
     names = [F.col("name").alias(fact.name[0])] if fact.name else []
     if table == "agg_user_device":
         # The fraction as given (0 if absent), rounded to four places and not cleaned further.
         absent = F.try_variant_get("item", "$.percentage", "variant").isNull()
         given = F.try_variant_get("item", "$.percentage", "string").try_cast("decimal(38,10)")
         names.append(F.when(absent, F.lit(0)).otherwise(given).try_cast("decimal(8,4)").alias("percentage"))
-    return conform(_elements(docs, fact, *kept).select(*_K, *kept, *names, *measures).where(keep_clean(*fact.measures)), table, *kept)
+    # Each step uses the one before several times. The one-element generator keeps the optimizer from copying
+    # all of them into the filter, where every measure would be read from its document dozens of times.
+    rows = _elements(docs, fact, *kept).select(*_K, *kept, *names, *(json_measure(F.col("held"), field).alias(c) for c, field in fact.measures.items()))
+    measures = [(as_count if types[c] == "long" else as_money)(F.col(c)).alias(c) for c in fact.measures]
+    rows = rows.select(*(c for c in rows.columns if c not in fact.measures), F.inline(F.array(F.struct(*measures))))
+    return conform(rows.where(keep_clean(*fact.measures)), table, *kept)
 
 
 def rejected(docs: DataFrame, table: str) -> DataFrame:
